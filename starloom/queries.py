@@ -9,8 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans import marts
-from starloom.sources.parquet import MarketplaceTables
+from starloom.plans import jobs, marts
+from starloom.schemas import RAW_TABLES, export_table
+from starloom.session import configure, new_work_folder
+from starloom.sources import csv_files, landing
+from starloom.sources.parquet import MarketplaceTables, read_table
+from starloom.sources.tables import TableStore
 
 # --- staging -----------------------------------------------------------------
 
@@ -86,3 +90,103 @@ def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     t = MarketplaceTables(spark, folder)
     return marts.fact_sales(t.staged("stg_orders"), t.staged("stg_order_items"),
                             t.staged("stg_order_payments"))
+
+
+# --- landing exports ------------------------------------------------------------
+
+
+def landing_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The landing files' text as (path, line_no, line), stored under ``folder``."""
+    return read_table(configure(spark), folder, "landing_lines")
+
+
+def clean_landing_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing data lines split into fields by the quote-blind cleaner."""
+    return landing.clean_lines(landing_lines(spark, folder))
+
+
+def csv_infer_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned fields rewritten in the canonical text of each column's inferred type."""
+    return landing.normalize_columns(landing.clean_lines(landing_lines(spark, folder)))
+
+
+def landing_bad_line_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing file: lines in all, blank, too long, padded and kept."""
+    return landing.line_report(landing_lines(spark, folder))
+
+
+def write_cleaned_exports(spark: SparkSession, folder: str, clean_root: str) -> None:
+    """Write every export's normalized rows as cleaned CSV under ``clean_root/<export>``."""
+    lines = landing_lines(spark, folder)
+    for table in RAW_TABLES:
+        csv_files.write_clean_csv(
+            jobs.cleaned_table(jobs.export_lines(lines, table.export), table),
+            f"{clean_root}/{table.export}")
+
+
+def csv_write_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned CSV of every export, as the (export, line) data lines written."""
+    clean_root = new_work_folder(spark, "cleaned")
+    write_cleaned_exports(spark, folder, clean_root)
+    return csv_files.written_lines(spark, clean_root)
+
+
+def csv_load_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """The review export written as cleaned CSV, loaded back under its declared schema."""
+    table = export_table("order_reviews")
+    clean_folder = f"{new_work_folder(spark, 'cleaned')}/{table.export}"
+    lines = jobs.export_lines(landing_lines(spark, folder), table.export)
+    csv_files.write_clean_csv(jobs.cleaned_table(lines, table), clean_folder)
+    return csv_files.load_clean_csv(spark, clean_folder, table)
+
+
+def _ingest_one(spark: SparkSession, folder: str, export: str) -> DataFrame:
+    work = new_work_folder(spark, "ingest")
+    store = TableStore(spark, f"{work}/tables")
+    jobs.ingest_export(spark, landing_lines(spark, folder), export, store, f"{work}/cleaned")
+    return store.read(export_table(export).name)
+
+
+def ingest_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders export ingested: the rows raw_orders holds afterwards."""
+    return _ingest_one(spark, folder, "orders")
+
+
+def raw_closed_deals(spark: SparkSession, folder: str) -> DataFrame:
+    """The won-lead export ingested into its all-string raw table."""
+    return _ingest_one(spark, folder, "closed_deals")
+
+
+def raw_marketing_qualified_leads(spark: SparkSession, folder: str) -> DataFrame:
+    """The marketing-lead export ingested into its all-string raw table."""
+    return _ingest_one(spark, folder, "marketing_qualified_leads")
+
+
+def ingest_all(spark: SparkSession, folder: str) -> DataFrame:
+    """All eleven exports ingested in order; rows per raw table."""
+    work = new_work_folder(spark, "ingest")
+    store = TableStore(spark, f"{work}/tables")
+    report = jobs.ingest_all(spark, landing_lines(spark, folder), store, f"{work}/cleaned")
+    return jobs.report_frame(spark, report)
+
+
+def build_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """The nine staging tables stored from the folder's raw tables; rows per table."""
+    store = TableStore(spark, f"{new_work_folder(spark, 'warehouse')}/tables")
+    report = jobs.build_staging(store, MarketplaceTables(spark, folder).raw)
+    return jobs.report_frame(spark, report)
+
+
+def build_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging, then the six dimensions and the fact, stored; rows per table."""
+    store = TableStore(spark, f"{new_work_folder(spark, 'warehouse')}/tables")
+    report = jobs.build_star(store, MarketplaceTables(spark, folder).raw)
+    return jobs.report_frame(spark, report)
+
+
+def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily run over the landing exports: 27 tables and their rows."""
+    work = new_work_folder(spark, "refresh")
+    store = TableStore(spark, f"{work}/tables")
+    report = jobs.full_refresh(spark, landing_lines(spark, folder), store, f"{work}/cleaned")
+    return jobs.report_frame(spark, report)
