@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.operators import approx, customers, delivery, geo, leads, quality, sales
 from starloom.plans import jobs, marts
 from starloom.schemas import RAW_TABLES, export_table
 from starloom.session import configure, new_work_folder
@@ -190,3 +191,205 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     store = TableStore(spark, f"{work}/tables")
     report = jobs.full_refresh(spark, landing_lines(spark, folder), store, f"{work}/cleaned")
     return jobs.report_frame(spark, report)
+
+
+# --- delivery and order lifecycle -------------------------------------------------
+
+
+def delivery_delay_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    t = MarketplaceTables(spark, folder)
+    return delivery.delivery_delay_by_state(t.staged("stg_orders"), t.staged("stg_customers"))
+
+
+def late_delivery_rate_by_seller(spark: SparkSession, folder: str) -> DataFrame:
+    t = MarketplaceTables(spark, folder)
+    return delivery.late_delivery_rate_by_seller(t.staged("stg_orders"), t.staged("stg_order_items"))
+
+
+def review_score_vs_delay(spark: SparkSession, folder: str) -> DataFrame:
+    t = MarketplaceTables(spark, folder)
+    return delivery.review_score_vs_delay(t.staged("stg_orders"), t.staged("stg_order_reviews"))
+
+
+def review_response_time(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.review_response_time(MarketplaceTables(spark, folder).staged("stg_order_reviews"))
+
+
+def order_status_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.order_status_daily(MarketplaceTables(spark, folder).staged("stg_orders"))
+
+
+def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    t = MarketplaceTables(spark, folder)
+    return delivery.basket_size_distribution(t.staged("stg_orders"), t.staged("stg_order_items"))
+
+
+# --- customers --------------------------------------------------------------------
+
+
+def customer_repeat_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    t = MarketplaceTables(spark, folder)
+    return customers.customer_repeat_purchase(t.staged("stg_orders"), t.staged("stg_customers"))
+
+
+def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
+    t = MarketplaceTables(spark, folder)
+    return customers.customer_rfm(t.staged("stg_orders"), t.staged("stg_order_payments"),
+                                  t.staged("stg_customers"))
+
+
+def cohort_retention_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    t = MarketplaceTables(spark, folder)
+    return customers.cohort_retention_monthly(t.staged("stg_orders"), t.staged("stg_customers"))
+
+
+def customer_order_sequence(spark: SparkSession, folder: str) -> DataFrame:
+    t = MarketplaceTables(spark, folder)
+    return customers.customer_order_sequence(t.staged("stg_orders"), t.staged("stg_customers"))
+
+
+# --- sales ------------------------------------------------------------------------
+
+
+def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    t = MarketplaceTables(spark, folder)
+    return sales.monthly_revenue(t.staged("stg_orders"), t.staged("stg_order_payments"))
+
+
+def orders_order_grain(spark: SparkSession, folder: str) -> DataFrame:
+    t = MarketplaceTables(spark, folder)
+    return sales.orders_order_grain(t.staged("stg_orders"), t.staged("stg_order_items"),
+                                    t.staged("stg_order_payments"))
+
+
+def order_value_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    t = MarketplaceTables(spark, folder)
+    return sales.order_value_reconciliation(t.staged("stg_orders"), t.staged("stg_order_items"),
+                                            t.staged("stg_order_payments"))
+
+
+def seller_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
+    t = MarketplaceTables(spark, folder)
+    return sales.seller_sales_summary(t.staged("stg_orders"), t.staged("stg_order_items"),
+                                      t.staged("stg_sellers"))
+
+
+def top_sellers_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.top_sellers_by_revenue(seller_sales_summary(spark, folder))
+
+
+def category_sales(spark: SparkSession, folder: str) -> DataFrame:
+    t = MarketplaceTables(spark, folder)
+    return sales.category_sales(t.staged("stg_orders"), t.staged("stg_order_items"),
+                                t.staged("stg_products"),
+                                t.staged("stg_product_category_name_translation"))
+
+
+def freight_ratio_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    t = MarketplaceTables(spark, folder)
+    return sales.freight_ratio_by_category(t.staged("stg_orders"), t.staged("stg_order_items"),
+                                           t.staged("stg_products"),
+                                           t.staged("stg_product_category_name_translation"))
+
+
+def payment_type_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.payment_type_mix(MarketplaceTables(spark, folder).staged("stg_order_payments"))
+
+
+def installment_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.installment_distribution(MarketplaceTables(spark, folder).staged("stg_order_payments"))
+
+
+def seller_rolling_7day_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    t = MarketplaceTables(spark, folder)
+    return sales.seller_rolling_7day_revenue(t.staged("stg_orders"), t.staged("stg_order_items"))
+
+
+# --- locations --------------------------------------------------------------------
+
+
+def zip_centroids(spark: SparkSession, folder: str) -> DataFrame:
+    return geo.zip_centroids(MarketplaceTables(spark, folder).staged("stg_geolocation"))
+
+
+def geolocation_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    return geo.geolocation_dedup(MarketplaceTables(spark, folder).staged("stg_geolocation"))
+
+
+def seller_customer_distance(spark: SparkSession, folder: str) -> DataFrame:
+    t = MarketplaceTables(spark, folder)
+    return geo.seller_customer_distance(t.staged("stg_orders"), t.staged("stg_order_items"),
+                                        t.staged("stg_customers"), t.staged("stg_sellers"),
+                                        t.staged("stg_geolocation"))
+
+
+# --- leads ------------------------------------------------------------------------
+
+
+def lead_funnel_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    t = MarketplaceTables(spark, folder)
+    return leads.lead_funnel_conversion(t.raw("raw_marketing_qualified_leads"), t.raw("raw_closed_deals"))
+
+
+def lead_time_to_close(spark: SparkSession, folder: str) -> DataFrame:
+    t = MarketplaceTables(spark, folder)
+    return leads.lead_time_to_close(t.raw("raw_marketing_qualified_leads"), t.raw("raw_closed_deals"))
+
+
+def deal_to_first_sale(spark: SparkSession, folder: str) -> DataFrame:
+    t = MarketplaceTables(spark, folder)
+    return leads.deal_to_first_sale(t.raw("raw_closed_deals"), t.staged("stg_orders"),
+                                    t.staged("stg_order_items"))
+
+
+# --- data quality -----------------------------------------------------------------
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Uniqueness test of stg_order_reviews.review_id."""
+    return quality.check_unique(MarketplaceTables(spark, folder).staged("stg_order_reviews"), "review_id")
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Not-null test of stg_orders.order_approved_at."""
+    return quality.check_not_null(MarketplaceTables(spark, folder).staged("stg_orders"), "order_approved_at")
+
+
+def _raw_tables(spark: SparkSession, folder: str, names) -> dict[str, DataFrame]:
+    t = MarketplaceTables(spark, folder)
+    return {n: t.raw(n) for n in names}
+
+
+def conversion_error_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.conversion_error_report(_raw_tables(spark, folder, quality.CONVERSIONS))
+
+
+def orphan_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    names = {n for rel in quality.RELATIONS for n in (rel[0], rel[2])}
+    return quality.orphan_key_report(_raw_tables(spark, folder, sorted(names)))
+
+
+def duplicate_row_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_row_report(_raw_tables(spark, folder, quality.RAW_TABLE_NAMES))
+
+
+# --- approximate aggregates and sampling ------------------------------------------
+
+
+def approx_distinct_customers_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    t = MarketplaceTables(spark, folder)
+    return approx.approx_distinct_customers_monthly(t.staged("stg_orders"), t.staged("stg_customers"))
+
+
+def approx_delivery_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    t = MarketplaceTables(spark, folder)
+    return approx.approx_delivery_time_quantiles(t.staged("stg_orders"), t.staged("stg_customers"))
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_products(MarketplaceTables(spark, folder).staged("stg_order_items"))
+
+
+def sample_orders_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    t = MarketplaceTables(spark, folder)
+    return approx.sample_orders_by_state(t.staged("stg_orders"), t.staged("stg_customers"))

@@ -230,3 +230,66 @@ def normalize_columns(cleaned: DataFrame) -> DataFrame:
         broadcast_if_small(kinds), "export", "left")
     fields = F.transform("fields", lambda x, i: render(x, F.get(F.col("kinds"), i)["kind"]))
     return rows.select("path", "line_no", fields.alias("fields"))
+
+
+# --- reference SQL (DuckDB) over a ``landing_lines`` view -----------------------
+
+_TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+
+CLEAN_LANDING_FILE_SQL = f"""with widths as (
+  select path, max(len(string_split(line, ','))) as width
+  from landing_lines where line_no = 1 group by path
+), data as (
+  select l.path, l.line_no, string_split(l.line, ',') as parts, w.width
+  from landing_lines l join widths w on l.path = w.path
+  where l.line_no > 1 and l.line <> ''
+)
+select path, line_no,
+       list_transform(range(width),
+                      lambda i: case when parts[i + 1] in ({_TOKENS_SQL}) then null
+                                     else parts[i + 1] end) as fields
+from data
+where len(parts) <= width"""
+
+CSV_INFER_NORMALIZE_SQL = f"""with cleaned as (
+{CLEAN_LANDING_FILE_SQL}
+), cells as (
+  select path, line_no, string_split(path, '/')[-2] as export,
+         unnest(range(len(fields))) as pos, unnest(fields) as v
+  from cleaned
+), kinds as (
+  select export, pos,
+         case when count(*) filter (where regexp_full_match(v, '\\s*[+-]?[0-9]+\\s*')) = count(v)
+                   and count(*) filter (where v is null) = 0 then 'int'
+              when count(*) filter (where regexp_full_match(
+                   v, '\\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\\s*')) = count(v)
+                   then 'float'
+              when count(*) filter (where lower(v) in ('true', 'false')) = count(v) then 'bool'
+              else 'text' end as kind
+  from cells group by export, pos
+), rendered as (
+  select c.path, c.line_no, c.pos,
+         case when c.v is null then null
+              when k.kind = 'int' then cast(cast(trim(c.v) as decimal(38, 0)) as varchar)
+              when k.kind = 'float' then cast(cast(trim(c.v) as double) as varchar)
+              when k.kind = 'bool' then case when lower(c.v) = 'true' then 'True' else 'False' end
+              else c.v end as v
+  from cells c join kinds k on c.export = k.export and c.pos = k.pos
+)
+select path, line_no, list(v order by pos) as fields
+from rendered group by path, line_no"""
+
+LANDING_BAD_LINE_REPORT_SQL = """with widths as (
+  select path, max(len(string_split(line, ','))) as width
+  from landing_lines where line_no = 1 group by path
+), lines as (
+  select l.path, l.line_no, l.line, len(string_split(l.line, ',')) as parts, w.width
+  from landing_lines l join widths w on l.path = w.path
+)
+select path, string_split(path, '/')[-2] as export,
+       count(*) as lines,
+       count(*) filter (where line = '') as blank,
+       count(*) filter (where line_no > 1 and line <> '' and parts > width) as too_long,
+       count(*) filter (where line_no > 1 and line <> '' and parts < width) as padded,
+       count(*) filter (where line_no > 1 and line <> '' and parts <= width) as kept
+from lines group by path"""
