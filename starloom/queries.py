@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators import approx, customers, delivery, geo, leads, quality, sales
+from starloom.operators import approx, customers, delivery, geo, graph, leads, models, quality, sales
 from starloom.plans import jobs, marts
 from starloom.schemas import RAW_TABLES, export_table
 from starloom.session import configure, new_work_folder
@@ -393,3 +393,40 @@ def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
 def sample_orders_by_state(spark: SparkSession, folder: str) -> DataFrame:
     t = MarketplaceTables(spark, folder)
     return approx.sample_orders_by_state(t.staged("stg_orders"), t.staged("stg_customers"))
+
+
+# --- graph and models -------------------------------------------------------------
+
+
+def seller_customer_components(spark: SparkSession, folder: str) -> DataFrame:
+    t = MarketplaceTables(spark, folder)
+    return graph.seller_customer_components(t.staged("stg_orders"), t.staged("stg_order_items"),
+                                            t.staged("stg_customers"))
+
+
+def late_delivery_model(spark: SparkSession, folder: str) -> DataFrame:
+    t = MarketplaceTables(spark, folder)
+    return models.late_delivery_model(t.staged("stg_orders"), t.staged("stg_order_items"),
+                                      t.staged("stg_customers"), t.staged("stg_sellers"),
+                                      t.staged("stg_products"), t.staged("stg_geolocation"))
+
+
+def review_score_model(spark: SparkSession, folder: str) -> DataFrame:
+    t = MarketplaceTables(spark, folder)
+    return models.review_score_model(t.staged("stg_orders"), t.staged("stg_order_items"),
+                                     t.staged("stg_order_payments"), t.staged("stg_order_reviews"))
+
+
+def lead_conversion_model(spark: SparkSession, folder: str) -> DataFrame:
+    t = MarketplaceTables(spark, folder)
+    return models.lead_conversion_model(t.raw("raw_marketing_qualified_leads"), t.raw("raw_closed_deals"))
+
+
+def customer_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
+    t = MarketplaceTables(spark, folder)
+    return models.customer_segments_kmeans(t.staged("stg_orders"), t.staged("stg_order_payments"),
+                                           t.staged("stg_customers"))
+
+
+def zip_kmeans_regions(spark: SparkSession, folder: str) -> DataFrame:
+    return models.zip_kmeans_regions(MarketplaceTables(spark, folder).staged("stg_geolocation"))
