@@ -51,16 +51,26 @@ def export_of(path: Column | str) -> Column:
 def read_landing_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line of every CSV file under ``root``, as (path, line_no, line).
 
-    Lines are numbered from 1 per file. A file may be split across tasks: rows
-    of one split arrive in order, so a split-local position plus the number of
-    lines in the file's earlier splits gives the exact line number.
+    ``path`` is relative to the parent of ``root`` (so it starts with root's
+    own name) and lines are numbered from 1 per file.
     """
     text = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
             .text(root)
             .select(F.col("_metadata.file_path").alias("file"),
                     F.col("_metadata.file_block_start").alias("block"),
-                    F.col("value").alias("line"),
-                    F.monotonically_increasing_id().alias("seq")))
+                    F.col("value").alias("line")))
+    return number_lines(text, relative_path(F.col("file"), root))
+
+
+def number_lines(text: DataFrame, path: Column) -> DataFrame:
+    """Number the lines of (file, block, line) rows from 1 per file.
+
+    A file may be split across tasks. Rows of one split arrive in order, so a
+    split-local position plus the number of lines in the file's earlier
+    splits gives the exact line number; only one row per split is aggregated
+    and joined back, never a whole file.
+    """
+    text = text.withColumn("seq", F.monotonically_increasing_id())
     blocks = text.groupBy("file", "block").agg(F.count(F.lit(1)).alias("n"),
                                                 F.min("seq").alias("first_seq"))
     # Offsets over the splits of one file: one row per split, so the window is small.
@@ -68,21 +78,23 @@ def read_landing_lines(spark: SparkSession, root: str) -> DataFrame:
         "file", "block", "first_seq",
         (F.sum("n").over(Window.partitionBy("file").orderBy("block")
                          .rowsBetween(Window.unboundedPreceding, -1))).alias("before"))
-    root_prefix = root.rstrip("/")
-    return (text.join(broadcast_if_small(offsets), ["file", "block"])
-            .select(_relative(F.col("file"), root_prefix).alias("path"),
-                    (F.coalesce(F.col("before"), F.lit(0)) + F.col("seq") - F.col("first_seq") + 1)
-                    .cast("bigint").alias("line_no"),
-                    "line"))
+    numbered = text.join(broadcast_if_small(offsets), ["file", "block"])
+    return numbered.select(
+        path.alias("path"),
+        (F.coalesce(F.col("before"), F.lit(0)) + F.col("seq") - F.col("first_seq") + 1)
+        .cast("bigint").alias("line_no"),
+        "line")
 
 
-def _relative(file_uri: Column, root: str) -> Column:
-    """File path relative to the parent of ``root`` (so it starts with root's name)."""
+def relative_path(file_uri: Column, root: str) -> Column:
+    """A file's path relative to the parent of ``root`` (so it starts with root's name)."""
     path = F.regexp_replace(file_uri, r"^file:", "")
+    root = root.rstrip("/")
+    root = root[len("file:"):] if root.startswith("file:") else root
     parent = root.rsplit("/", 1)[0] if "/" in root else ""
-    plain_parent = parent[len("file:"):] if parent.startswith("file:") else parent
-    return F.when(F.lit(bool(plain_parent)),
-                  F.regexp_replace(path, "^" + _regex_escape(plain_parent) + "/", "")).otherwise(path)
+    if not parent:
+        return path
+    return F.regexp_replace(path, "^" + _regex_escape(parent) + "/", "")
 
 
 def _regex_escape(text: str) -> str:
