@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from starloom.plans import marts
 from starloom.plans.staging import STAGING_MODELS
 from starloom.schemas import RAW_TABLES, RawTable, export_table
-from starloom.sources.csv_files import fields_to_table, load_clean_csv, write_clean_csv
-from starloom.sources.landing import clean_lines, export_of, header_widths, normalize_columns
+from starloom.sources.csv_files import load_clean_csv, write_clean_csv
+from starloom.sources.landing import clean_lines, export_kinds, export_of, header_widths, render_fields
 from starloom.sources.tables import TableStore
 
 REPORT_SCHEMA = "table string, rows bigint"
@@ -42,23 +42,55 @@ def export_lines(lines: DataFrame, export: str) -> DataFrame:
     return lines.where(export_of("path") == export)
 
 
+def export_problems(lines: DataFrame, tables: list[RawTable]) -> dict[str, Exception]:
+    """Problems of each export, found in one aggregation over all header lines.
+
+    An export fails when it has no file, or a file whose header width is not
+    its table's width. Only one row per file reaches the driver.
+    """
+    widths = (header_widths(lines.where(F.col("line_no") == 1))
+              .select(export_of("path").alias("export"), "width")
+              .groupBy("export")
+              .agg(F.count(F.lit(1)).alias("files"), F.collect_set("width").alias("widths"))
+              .collect())
+    found = {r["export"]: (r["files"], r["widths"]) for r in widths}
+    problems: dict[str, Exception] = {}
+    for table in tables:
+        files, seen = found.get(table.export, (0, []))
+        if files == 0:
+            problems[table.export] = FileNotFoundError(f"landing export {table.export} has no file")
+        elif any(w != table.width for w in seen):
+            problems[table.export] = ExportHeaderError(
+                f"export {table.export} has a file with a header width in {sorted(seen)}, "
+                f"not the {table.width} columns of {table.name}")
+    return problems
+
+
 def check_export(lines: DataFrame, table: RawTable) -> None:
     """Fail when the export has no file, or a file whose header width is not the schema's."""
-    summary = (header_widths(lines)
-               .agg(F.count(F.lit(1)).alias("files"),
-                    F.count(F.when(F.col("width") != table.width, 1)).alias("mismatched"))
-               .first())
-    if summary is None or summary["files"] == 0:
-        raise FileNotFoundError(f"landing export {table.export} has no file")
-    if summary["mismatched"]:
-        raise ExportHeaderError(
-            f"{summary['mismatched']} file(s) of export {table.export} have a header width "
-            f"other than the {table.width} columns of {table.name}")
+    problem = export_problems(lines, [table]).get(table.export)
+    if problem is not None:
+        raise problem
+
+
+def cleaned_table(lines: DataFrame, table: RawTable, kinds: list[str] | None = None) -> DataFrame:
+    """An export's lines cleaned, normalized and bound to the raw table's columns.
+
+    The export's header width must already match the table (``check_export``).
+    ``kinds`` are the export's column kinds if already inferred.
+    """
+    cleaned = clean_lines(lines, width=table.width)
+    if kinds is None:
+        kinds = export_kinds(cleaned).get(table.export, ["text"] * table.width)
+    return cleaned.select(*[c.alias(name) for c, name in zip(render_fields(kinds), table.columns)])
 
 
-def cleaned_table(lines: DataFrame, table: RawTable) -> DataFrame:
-    """An export's lines cleaned, normalized and bound to the raw table's columns."""
-    return fields_to_table(normalize_columns(clean_lines(lines)), table)
+def load_export(spark: SparkSession, lines: DataFrame, table: RawTable, store: TableStore,
+                clean_root: str, kinds: list[str] | None = None) -> int:
+    """Write one checked export as cleaned CSV, load it and replace its raw table."""
+    clean_folder = f"{clean_root.rstrip('/')}/{table.export}"
+    write_clean_csv(cleaned_table(lines, table, kinds), clean_folder)
+    return store.replace(table.name, load_clean_csv(spark, clean_folder, table))
 
 
 def ingest_export(spark: SparkSession, lines: DataFrame, export: str, store: TableStore,
@@ -67,15 +99,34 @@ def ingest_export(spark: SparkSession, lines: DataFrame, export: str, store: Tab
     table = export_table(export)
     mine = export_lines(lines, export)
     check_export(mine, table)
-    clean_folder = f"{clean_root.rstrip('/')}/{export}"
-    write_clean_csv(cleaned_table(mine, table), clean_folder)
-    return store.replace(table.name, load_clean_csv(spark, clean_folder, table))
+    return load_export(spark, mine, table, store, clean_root)
 
 
 def ingest_all(spark: SparkSession, lines: DataFrame, store: TableStore,
                clean_root: str) -> list[tuple[str, int]]:
-    """Ingest the eleven exports in load order, stopping at the first failure."""
-    return [(t.name, ingest_export(spark, lines, t.export, store, clean_root)) for t in RAW_TABLES]
+    """Ingest the eleven exports in load order, stopping at the first failure.
+
+    All exports' headers are checked and all column kinds inferred in two
+    passes over the lines; then each export is written and loaded in order.
+    Exports before a failing one are replaced, it and later ones are not.
+    """
+    tables = list(RAW_TABLES)
+    problems = export_problems(lines, tables)
+    first_bad = next((i for i, t in enumerate(tables) if t.export in problems), len(tables))
+    good = tables[:first_bad]
+    kinds: dict[str, list[str]] = {}
+    if good:
+        widths = {t.export: t.width for t in good}
+        checked = lines.where(export_of("path").isin(list(widths)))
+        kinds = export_kinds(clean_lines(checked, width=widths))
+    report = []
+    for t in good:
+        mine = export_lines(lines, t.export)
+        report.append((t.name, load_export(spark, mine, t, store, clean_root,
+                                           kinds.get(t.export, ["text"] * t.width))))
+    if first_bad < len(tables):
+        raise problems[tables[first_bad].export]
+    return report
 
 
 def build_staging(store: TableStore,

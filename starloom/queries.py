@@ -120,9 +120,9 @@ def write_cleaned_exports(spark: SparkSession, folder: str, clean_root: str) ->
     """Write every export's normalized rows as cleaned CSV under ``clean_root/<export>``."""
     lines = landing_lines(spark, folder)
     for table in RAW_TABLES:
-        csv_files.write_clean_csv(
-            jobs.cleaned_table(jobs.export_lines(lines, table.export), table),
-            f"{clean_root}/{table.export}")
+        mine = jobs.export_lines(lines, table.export)
+        jobs.check_export(mine, table)
+        csv_files.write_clean_csv(jobs.cleaned_table(mine, table), f"{clean_root}/{table.export}")
 
 
 def csv_write_clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,6 +137,7 @@ def csv_load_schema(spark: SparkSession, folder: str) -> DataFrame:
     table = export_table("order_reviews")
     clean_folder = f"{new_work_folder(spark, 'cleaned')}/{table.export}"
     lines = jobs.export_lines(landing_lines(spark, folder), table.export)
+    jobs.check_export(lines, table)
     csv_files.write_clean_csv(jobs.cleaned_table(lines, table), clean_folder)
     return csv_files.load_clean_csv(spark, clean_folder, table)
 

@@ -120,18 +120,32 @@ def _null_tokens(x: Column) -> Column:
     return F.when(~x.isin(*NULL_TOKENS), x)
 
 
-def clean_lines(lines: DataFrame) -> DataFrame:
+def clean_lines(lines: DataFrame, width: int | dict[str, int] | None = None) -> DataFrame:
     """Split data lines into exactly ``width`` fields, as the quote-blind cleaner does.
 
     Input: (path, line_no, line). Output: (path, line_no, fields), one row per
-    kept data line; repeated lines stay repeated rows.
+    kept data line; repeated lines stay repeated rows. Without ``width`` each
+    file's own header decides its width. For exports already checked against
+    their schemas, ``width`` gives it directly (one width, or one per export)
+    and no header lookup is needed.
     """
-    data = (_with_width(lines)
-            .where((F.col("line_no") > 1) & (F.col("line") != ""))
-            .select("path", "line_no", "width", F.split("line", ",", -1).alias("parts"))
+    if width is None:
+        base, width_col = _with_width(lines), F.col("width")
+    elif isinstance(width, dict):
+        base, width_col = lines, None
+        for export, w in width.items():
+            branch = export_of("path") == export
+            width_col = F.when(branch, F.lit(w)) if width_col is None else width_col.when(branch, F.lit(w))
+    else:
+        base, width_col = lines, F.lit(width)
+    data = (base.where((F.col("line_no") > 1) & (F.col("line") != ""))
+            .select("path", "line_no", width_col.alias("width"), F.split("line", ",", -1).alias("parts"))
             .where(F.size("parts") <= F.col("width")))
-    fields = F.transform(F.sequence(F.lit(0), F.col("width") - 1),
-                         lambda i: _null_tokens(F.get(F.col("parts"), i)))
+    if isinstance(width, int):
+        fields = F.array(*[_null_tokens(F.get(F.col("parts"), i)) for i in range(width)])
+    else:
+        fields = F.transform(F.sequence(F.lit(0), F.col("width") - 1),
+                             lambda i: _null_tokens(F.get(F.col("parts"), i)))
     return data.select("path", "line_no", fields.alias("fields"))
 
 
@@ -180,35 +194,24 @@ def column_kinds(cleaned: DataFrame) -> DataFrame:
     return stats.select("export", "pos", kind.alias("kind"))
 
 
-def _shortest_float_text(d: Column) -> Column:
-    """Shortest ``%.{p}e`` text (p = 0..16) that reads back as the same double."""
-    candidates = [F.format_string(f"%.{p}e", d) for p in range(17)]
-    return F.coalesce(*[F.when(c.cast("double") == d, c) for c in candidates])
-
-
 def float_text(x: Column) -> Column:
     """Python-style float text: shortest round-trip digits, always with a point.
 
     Plain digits for decimal exponents -4..15 (``58.9``, ``3.0``, ``0.0001``),
-    scientific form otherwise (``1e-05``, ``1.5e+16``).
+    scientific form otherwise (``1e-05``, ``1.5e+16``). Spark prints a double
+    with its shortest digits, plainly for magnitudes 1e-3 to 1e7 and as
+    ``d.dddE<n>`` beyond. Exponent forms inside the plain range are expanded
+    exactly through ``decimal(38,20)``; the others are re-spelt.
     """
-    raw = F.trim(x)
-    d = raw.try_cast("double")
-    sci = _shortest_float_text(d)
-    mant = F.substring_index(sci, "e", 1)
-    exp = F.substring_index(sci, "e", -1).cast("int")
-    negative = mant.startswith("-")
-    digits = F.regexp_replace(mant, r"[-.]", "")
-    n = F.length(digits)
-    int_part = F.when(n > exp + 1, F.substring(digits, 1, exp + 1)).otherwise(F.rpad(digits, exp + 1, "0"))
-    frac_part =F.when(n > exp + 1, F.substring(digits, exp + 2, 64)).otherwise(F.lit("0"))
-    positive_exp = F.concat(int_part, F.lit("."), frac_part)
-    negative_exp = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    plain = F.when(exp >= 0, positive_exp).otherwise(negative_exp)
-    signed_plain = F.when(negative, F.concat(F.lit("-"), plain)).otherwise(plain)
-    text = F.when((exp >= -4) & (exp < 16), signed_plain).otherwise(sci)
-    zero = F.when(raw.startswith("-"), F.lit("-0.0")).otherwise(F.lit("0.0"))
-    return F.when(x.isNull(), F.lit(None)).when(d == 0, zero).otherwise(text)
+    java = F.trim(x).try_cast("double").cast("string")
+    exp = F.substring_index(java, "E", -1).try_cast("int")
+    expanded = F.regexp_replace(java.try_cast("decimal(38,20)").cast("string"), "0+$", "")
+    plain = F.regexp_replace(expanded, r"\.$", ".0")
+    sci = F.regexp_replace(F.regexp_replace(F.regexp_replace(
+        F.regexp_replace(java, r"\.0E", "E"), r"E([0-9])", "E+$1"), r"E([+-])([0-9])$", "E$10$2"), "E", "e")
+    return (F.when(~java.contains("E"), java)
+            .when((exp >= -4) & (exp < 16), plain)
+            .otherwise(sci))
 
 
 def int_text(x: Column) -> Column:
@@ -229,19 +232,42 @@ def render(x: Column, kind: Column) -> Column:
             .otherwise(x))
 
 
-def normalize_columns(cleaned: DataFrame) -> DataFrame:
+def export_kinds(cleaned: DataFrame) -> dict[str, list[str]]:
+    """Inferred kind of every column, per export: {export: [kind by position]}.
+
+    One small aggregation; its result has one row per export column and is
+    the only data that reaches the driver.
+    """
+    kinds: dict[str, dict[int, str]] = {}
+    for row in column_kinds(cleaned).collect():
+        kinds.setdefault(row["export"], {})[row["pos"]] = row["kind"]
+    return {e: [k[i] for i in range(len(k))] for e, k in kinds.items()}
+
+
+def render_fields(kinds: list[str], fields: Column | str = "fields") -> list[Column]:
+    """Each field of a cleaned row rendered in its column's canonical text."""
+    f = F.col(fields) if isinstance(fields, str) else fields
+    renderers = {"int": int_text, "float": float_text, "bool": bool_text, "text": lambda x: x}
+    return [renderers[kind](F.get(f, i)) for i, kind in enumerate(kinds)]
+
+
+def normalize_columns(cleaned: DataFrame, kinds: dict[str, list[str]] | None = None) -> DataFrame:
     """Rewrite every field in the canonical text of its column's inferred kind.
 
     Input and output: (path, line_no, fields). Columns are judged per export
-    (all files of one landing directory together).
+    (all files of one landing directory together). The kinds are decided
+    first, so each column gets one fixed, code-generated expression.
     """
-    kinds = (column_kinds(cleaned)
-             .groupBy("export")
-             .agg(F.array_sort(F.collect_list(F.struct("pos", "kind"))).alias("kinds")))
-    rows = cleaned.withColumn("export", export_of("path")).join(
-        broadcast_if_small(kinds), "export", "left")
-    fields = F.transform("fields", lambda x, i: render(x, F.get(F.col("kinds"), i)["kind"]))
-    return rows.select("path", "line_no", fields.alias("fields"))
+    kinds = export_kinds(cleaned) if kinds is None else kinds
+    if not kinds:
+        return cleaned
+    export = export_of("path")
+    fields = None
+    for name, export_kind in kinds.items():
+        rendered = F.array(*render_fields(export_kind))
+        fields = (F.when(export == name, rendered) if fields is None
+                  else fields.when(export == name, rendered))
+    return cleaned.select("path", "line_no", fields.otherwise(F.col("fields")).alias("fields"))
 
 
 # --- reference SQL (DuckDB) over a ``landing_lines`` view -----------------------
