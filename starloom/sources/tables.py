@@ -13,8 +13,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from starloom.session import configure
 
@@ -70,23 +69,23 @@ class TableStore:
     def replace(self, name: str, df: DataFrame) -> int:
         """Store ``df`` as the new version of ``name``; returns its row count.
 
-        The count is observed during the write itself, so it costs no extra job.
+        The count is read from the written Parquet files' metadata.
 
         If the write fails, the exception propagates and the previous version
         stays current; the failed version folder, made by this call, is removed.
         """
         version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/{version}"
-        observed = Observation(f"rows-{version}")
         try:
-            df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+            df.write.mode("errorifexists").parquet(path)
         except Exception:
             fs, p = self._fs(path)
             if fs.exists(p):
                 fs.delete(p, True)
             raise
-        self.spark.read.parquet(path).createOrReplaceTempView(name)
-        return int(observed.get["rows"])
+        stored = self.spark.read.parquet(path)
+        stored.createOrReplaceTempView(name)
+        return stored.count()
 
     def register_views(self, names) -> None:
         """Expose the current version of each named table as a temporary view."""
