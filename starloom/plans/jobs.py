@@ -19,7 +19,9 @@ replaced through ``TableStore``, so a failed write keeps the previous version.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,9 @@ from starloom.sources.tables import TableStore
 
 REPORT_SCHEMA = "table string, rows bigint"
 
+# Independent table writes submitted to Spark at the same time.
+CONCURRENT_WRITES = 4
+
 
 class ExportHeaderError(ValueError):
     """An export's header width differs from its raw table's declared schema."""
@@ -85,11 +90,18 @@ def cleaned_table(lines: DataFrame, table: RawTable, kinds: list[str] | None = N
     return cleaned.select(*[c.alias(name) for c, name in zip(render_fields(kinds), table.columns)])
 
 
+def write_cleaned(lines: DataFrame, table: RawTable, clean_root: str,
+                  kinds: list[str] | None = None) -> str:
+    """Write one checked export as cleaned CSV; returns its folder."""
+    clean_folder = f"{clean_root.rstrip('/')}/{table.export}"
+    write_clean_csv(cleaned_table(lines, table, kinds), clean_folder)
+    return clean_folder
+
+
 def load_export(spark: SparkSession, lines: DataFrame, table: RawTable, store: TableStore,
                 clean_root: str, kinds: list[str] | None = None) -> int:
     """Write one checked export as cleaned CSV, load it and replace its raw table."""
-    clean_folder = f"{clean_root.rstrip('/')}/{table.export}"
-    write_clean_csv(cleaned_table(lines, table, kinds), clean_folder)
+    clean_folder = write_cleaned(lines, table, clean_root, kinds)
     return store.replace(table.name, load_clean_csv(spark, clean_folder, table))
 
 
@@ -107,8 +119,9 @@ def ingest_all(spark: SparkSession, lines: DataFrame, store: TableStore,
     """Ingest the eleven exports in load order, stopping at the first failure.
 
     All exports' headers are checked and all column kinds inferred in two
-    passes over the lines; then each export is written and loaded in order.
-    Exports before a failing one are replaced, it and later ones are not.
+    passes over the lines; the cleaned CSV files are then written several at
+    a time, and the raw tables loaded from them strictly in order. Exports
+    before a failing one are replaced, it and later ones are not.
     """
     tables = list(RAW_TABLES)
     problems = export_problems(lines, tables)
@@ -119,27 +132,57 @@ def ingest_all(spark: SparkSession, lines: DataFrame, store: TableStore,
         widths = {t.export: t.width for t in good}
         checked = lines.where(export_of("path").isin(list(widths)))
         kinds = export_kinds(clean_lines(checked, width=widths))
+    # Cleaned CSV of every good export, several at a time; raw tables after, in order.
+    def write(t: RawTable) -> str:
+        return write_cleaned(export_lines(lines, t.export), t, clean_root,
+                             kinds.get(t.export, ["text"] * t.width))
+
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        written = [pool.submit(inheritable_thread_target(write), t) for t in good]
     report = []
-    for t in good:
-        mine = export_lines(lines, t.export)
-        report.append((t.name, load_export(spark, mine, t, store, clean_root,
-                                           kinds.get(t.export, ["text"] * t.width))))
+    for t, future in zip(good, written):
+        if future.exception() is not None:
+            raise future.exception()
+        report.append((t.name, store.replace(t.name, load_clean_csv(spark, future.result(), t))))
     if first_bad < len(tables):
         raise problems[tables[first_bad].export]
     return report
 
 
+def replace_tables(store: TableStore, builds: dict[str, Callable[[], DataFrame]],
+                   concurrency: int = CONCURRENT_WRITES) -> list[tuple[str, int]]:
+    """Replace independent tables, several Spark jobs at a time.
+
+    Every table is written (or fails) on its own; the report follows the
+    order of ``builds``. If any write failed, the first failure in that order
+    is raised after all writes have finished, so no write is left half-done.
+    """
+    def write(name: str, build: Callable[[], DataFrame]) -> int:
+        return store.replace(name, build())
+
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        futures = {name: pool.submit(inheritable_thread_target(write), name, build)
+                   for name, build in builds.items()}
+    report = []
+    for name, future in futures.items():
+        error = future.exception()
+        if error is not None:
+            raise error
+        report.append((name, future.result()))
+    return report
+
+
 def build_staging(store: TableStore,
                   raw: Callable[[str], DataFrame] | None = None) -> list[tuple[str, int]]:
     """Replace the nine staging tables from the raw tables.
 
     ``raw`` reads a raw table by name; by default the store's own raw tables.
+    A table whose strict conversion fails keeps its previous version.
     """
     read_raw = raw or store.read
-    report = []
-    for name, (raw_name, model) in STAGING_MODELS.items():
-        report.append((name, store.replace(name, model(read_raw(raw_name)))))
-    return report
+    builds = {name: (lambda raw_name=raw_name, model=model: model(read_raw(raw_name)))
+              for name, (raw_name, model) in STAGING_MODELS.items()}
+    return replace_tables(store, builds)
 
 
 def build_marts(store: TableStore) -> list[tuple[str, int]]:
@@ -157,7 +200,7 @@ def build_marts(store: TableStore) -> list[tuple[str, int]]:
         "fact_sales": lambda: marts.fact_sales(
             s("stg_orders"), s("stg_order_items"), s("stg_order_payments")),
     }
-    return [(name, store.replace(name, build())) for name, build in models.items()]
+    return replace_tables(store, models)
 
 
 def build_star(store: TableStore,
