@@ -124,6 +124,23 @@ def ingest_all(spark: SparkSession, lines: DataFrame, store: TableStore,
     before a failing one are replaced, it and later ones are not.
     """
     tables = list(RAW_TABLES)
+    good, written, failure = write_cleaned_exports(lines, tables, clean_root)
+    report = []
+    for t, future in zip(good, written):
+        if future.exception() is not None:
+            raise future.exception()
+        report.append((t.name, store.replace(t.name, load_clean_csv(spark, future.result(), t))))
+    if failure is not None:
+        raise failure
+    return report
+
+
+def write_cleaned_exports(lines: DataFrame, tables: list[RawTable], clean_root: str):
+    """Write cleaned CSV for the exports before the first failing one, several at a time.
+
+    Returns the written exports, one future per export (its folder or its
+    error), and the first export's problem if one failed its check.
+    """
     problems = export_problems(lines, tables)
     first_bad = next((i for i, t in enumerate(tables) if t.export in problems), len(tables))
     good = tables[:first_bad]
@@ -132,21 +149,15 @@ def ingest_all(spark: SparkSession, lines: DataFrame, store: TableStore,
         widths = {t.export: t.width for t in good}
         checked = lines.where(export_of("path").isin(list(widths)))
         kinds = export_kinds(clean_lines(checked, width=widths))
-    # Cleaned CSV of every good export, several at a time; raw tables after, in order.
+
     def write(t: RawTable) -> str:
         return write_cleaned(export_lines(lines, t.export), t, clean_root,
                              kinds.get(t.export, ["text"] * t.width))
 
     with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
         written = [pool.submit(inheritable_thread_target(write), t) for t in good]
-    report = []
-    for t, future in zip(good, written):
-        if future.exception() is not None:
-            raise future.exception()
-        report.append((t.name, store.replace(t.name, load_clean_csv(spark, future.result(), t))))
-    if first_bad < len(tables):
-        raise problems[tables[first_bad].export]
-    return report
+    failure = problems[tables[first_bad].export] if first_bad < len(tables) else None
+    return good, written, failure
 
 
 def replace_tables(store: TableStore, builds: dict[str, Callable[[], DataFrame]],

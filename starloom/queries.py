@@ -118,11 +118,12 @@ def landing_bad_line_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_cleaned_exports(spark: SparkSession, folder: str, clean_root: str) -> None:
     """Write every export's normalized rows as cleaned CSV under ``clean_root/<export>``."""
-    lines = landing_lines(spark, folder)
-    for table in RAW_TABLES:
-        mine = jobs.export_lines(lines, table.export)
-        jobs.check_export(mine, table)
-        csv_files.write_clean_csv(jobs.cleaned_table(mine, table), f"{clean_root}/{table.export}")
+    _, written, failure = jobs.write_cleaned_exports(landing_lines(spark, folder), list(RAW_TABLES),
+                                                     clean_root)
+    for future in written:
+        future.result()
+    if failure is not None:
+        raise failure
 
 
 def csv_write_clean(spark: SparkSession, folder: str) -> DataFrame:
