@@ -39,12 +39,17 @@ def purchase_edges(stg_orders: DataFrame, stg_order_items: DataFrame,
 
 def _relabel(own: DataFrame, key: str, via_edges: DataFrame, other_key: str,
              other_labels: DataFrame) -> DataFrame:
-    """New labels for ``key`` nodes: min of their own label and their neighbours' labels."""
-    from_neighbours = (via_edges.join(other_labels.withColumnRenamed(other_key, "_n"),
+    """New labels for ``key`` nodes: min of their own and their neighbours' labels.
+
+    ``changed`` marks the nodes whose label went down in this step.
+    """
+    from_neighbours = (via_edges.join(other_labels.select(F.col(other_key).alias("_n"), "label"),
                                       via_edges[other_key] == F.col("_n"))
                        .groupBy(key).agg(F.min("label").alias("n_label")))
-    return (own.join(from_neighbours, key, "left")
-            .select(key, F.least(F.col("label"), F.coalesce("n_label", F.col("label"))).alias("label")))
+    rows = own.select(key, "label").join(from_neighbours, key, "left")
+    lowered = F.col("n_label").isNotNull() & (F.col("n_label") < F.col("label"))
+    return rows.select(key, F.when(lowered, F.col("n_label")).otherwise(F.col("label")).alias("label"),
+                       lowered.alias("changed"))
 
 
 def seller_customer_components(stg_orders: DataFrame, stg_order_items: DataFrame,
@@ -60,14 +65,9 @@ def seller_customer_components(stg_orders: DataFrame, stg_order_items: DataFrame
               .select(F.col("customer_unique_id").alias("person")).distinct()
               .select("person", F.col("person").alias("label")).checkpoint())
     for _ in range(MAX_ROUNDS):
-        new_sellers = _relabel(sellers, "seller", edges, "person", people).checkpoint()
-        new_people = _relabel(people, "person", edges, "seller", new_sellers).checkpoint()
-        changed = (new_people.join(people.withColumnRenamed("label", "old"), "person")
-                   .where(F.col("label") != F.col("old")).limit(1).count()
-                   + new_sellers.join(sellers.withColumnRenamed("label", "old"), "seller")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        sellers, people = new_sellers, new_people
-        if not changed:
+        sellers = _relabel(sellers, "seller", edges, "person", people).checkpoint()
+        people = _relabel(people, "person", edges, "seller", sellers).checkpoint()
+        if not (sellers.where("changed").limit(1).count() or people.where("changed").limit(1).count()):
             break
     else:
         raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")
