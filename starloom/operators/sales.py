@@ -187,6 +187,40 @@ def seller_rolling_7day_revenue(stg_orders: DataFrame, stg_order_items: DataFram
                         F.sum("day_revenue").over(w).cast(DECIMAL).alias("revenue_7d"))
 
 
+def seller_monthly_scorecard(stg_orders: DataFrame, stg_order_items: DataFrame,
+                             stg_order_reviews: DataFrame) -> DataFrame:
+    """Per seller and purchase month: items, orders, revenue, late share, mean review score.
+
+    Items are reduced to one row per seller, month and order before reviews
+    join in, so a review counts once per seller however many of its items the
+    order held. Late share is over the seller's delivered orders of the month
+    (NULL if none); the mean score is over distinct reviews with a score of
+    1 to 5 of those orders (NULL if none).
+    """
+    orders = stg_orders.select(
+        "order_id", F.trunc("order_purchase_timestamp", "month").alias("month"),
+        ((F.col("order_status") == "delivered") & F.col("order_delivered_customer_date").isNotNull())
+        .alias("delivered"),
+        (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")).alias("late"))
+    items = stg_order_items.select("order_id", "seller_id", "price").join(orders, "order_id", "inner")
+    per_month = items.groupBy("seller_id", "month").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.countDistinct("order_id").alias("orders"),
+        F.sum("price").cast(DECIMAL).alias("revenue"))
+    seller_orders = items.select("seller_id", "month", "order_id", "delivered", "late").distinct()
+    delivery = seller_orders.where("delivered").groupBy("seller_id", "month").agg(
+        F.avg(F.col("late").cast("double")).alias("late_share"))
+    scores = (stg_order_reviews.select("review_id", "order_id", "review_score").distinct()
+              .where(F.col("review_score").isin("1", "2", "3", "4", "5"))
+              .select("order_id", F.col("review_score").cast("int").alias("score")))
+    reviewed = (seller_orders.select("seller_id", "month", "order_id").join(scores, "order_id")
+                .groupBy("seller_id", "month").agg(F.avg("score").alias("mean_review_score")))
+    return (per_month.join(delivery, ["seller_id", "month"], "left")
+            .join(reviewed, ["seller_id", "month"], "left")
+            .select("seller_id", "month", "items", "orders", "revenue", "late_share",
+                    "mean_review_score"))
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------------
 
 _ITEMS_OF_ORDERS_SQL = """items as (
@@ -301,3 +335,37 @@ select d.seller_id, d.day, d.day_revenue,
                                      range between interval 6 days preceding and current row)
             as decimal(38, 9)) as revenue_7d
 from daily d""", "stg_orders", "stg_order_items")
+
+SELLER_MONTHLY_SCORECARD_SQL = with_staging_sql("""
+, orders as (
+  select order_id, cast(date_trunc('month', order_purchase_timestamp) as date) as month,
+         order_status = 'delivered' and order_delivered_customer_date is not null as delivered,
+         order_delivered_customer_date > order_estimated_delivery_date as late
+  from stg_orders
+), items as (
+  select i.order_id, i.seller_id, i.price, o.month, o.delivered, o.late
+  from stg_order_items i join orders o on i.order_id = o.order_id
+), per_month as (
+  select seller_id, month, count(*) as items, count(distinct order_id) as orders,
+         cast(sum(price) as decimal(38, 9)) as revenue
+  from items group by 1, 2
+), seller_orders as (
+  select distinct seller_id, month, order_id, delivered, late from items
+), delivery as (
+  select seller_id, month, avg(case when late then 1.0 else 0.0 end) as late_share
+  from seller_orders where delivered group by 1, 2
+), scores as (
+  select order_id, cast(review_score as integer) as score
+  from (select distinct review_id, order_id, review_score from stg_order_reviews) r
+  where review_score in ('1', '2', '3', '4', '5')
+), reviewed as (
+  select so.seller_id, so.month, avg(s.score) as mean_review_score
+  from (select distinct seller_id, month, order_id from seller_orders) so
+  join scores s on so.order_id = s.order_id
+  group by 1, 2
+)
+select p.seller_id, p.month, p.items, p.orders, p.revenue, d.late_share, r.mean_review_score
+from per_month p
+left join delivery d on p.seller_id = d.seller_id and p.month = d.month
+left join reviewed r on p.seller_id = r.seller_id and p.month = r.month""",
+    "stg_orders", "stg_order_items", "stg_order_reviews")

@@ -302,6 +302,12 @@ def installment_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return sales.installment_distribution(MarketplaceTables(spark, folder).staged("stg_order_payments"))
 
 
+def seller_monthly_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    t = MarketplaceTables(spark, folder)
+    return sales.seller_monthly_scorecard(t.staged("stg_orders"), t.staged("stg_order_items"),
+                                          t.staged("stg_order_reviews"))
+
+
 def seller_rolling_7day_revenue(spark: SparkSession, folder: str) -> DataFrame:
     t = MarketplaceTables(spark, folder)
     return sales.seller_rolling_7day_revenue(t.staged("stg_orders"), t.staged("stg_order_items"))

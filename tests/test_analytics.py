@@ -33,6 +33,7 @@ REFERENCE_SQL = {
     "payment_type_mix": sales.PAYMENT_TYPE_MIX_SQL,
     "installment_distribution": sales.INSTALLMENT_DISTRIBUTION_SQL,
     "seller_rolling_7day_revenue": sales.SELLER_ROLLING_7DAY_REVENUE_SQL,
+    "seller_monthly_scorecard": sales.SELLER_MONTHLY_SCORECARD_SQL,
     "zip_centroids": geo.ZIP_CENTROIDS_SQL,
     "geolocation_dedup": geo.GEOLOCATION_DEDUP_SQL,
     "seller_customer_distance": geo.SELLER_CUSTOMER_DISTANCE_SQL,
