@@ -101,6 +101,22 @@ def basket_size_distribution(stg_orders: DataFrame, stg_order_items: DataFrame)
     return sizes.groupBy("item_rows").agg(F.count(F.lit(1)).alias("orders"))
 
 
+def review_text_quality(stg_order_reviews: DataFrame) -> DataFrame:
+    """Per review score and month the survey was sent: how often customers write.
+
+    Reviews are distinct staged rows; the month is that of the creation date
+    (NULL when the date did not parse). Shares are over all reviews of the
+    group; the mean message length (characters) is over reviews with a message.
+    """
+    reviews = stg_order_reviews.distinct()
+    return (reviews.groupBy("review_score",
+                            F.trunc("review_creation_date", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("reviews"),
+                 F.avg(F.col("review_comment_title").isNotNull().cast("double")).alias("title_share"),
+                 F.avg(F.col("review_comment_message").isNotNull().cast("double")).alias("message_share"),
+                 F.avg(F.length("review_comment_message").cast("double")).alias("mean_message_chars")))
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------------
 
 _DELIVERED_SQL = """delivered as (
@@ -146,3 +162,12 @@ select coalesce(k, 0) as item_rows, count(*) as orders
 from stg_orders o left join (select order_id, count(*) as k from stg_order_items group by order_id) i
   on o.order_id = i.order_id
 group by 1""", "stg_orders", "stg_order_items")
+
+REVIEW_TEXT_QUALITY_SQL = with_staging_sql("""
+select review_score, cast(date_trunc('month', review_creation_date) as date) as month,
+       count(*) as reviews,
+       avg(case when review_comment_title is not null then 1.0 else 0.0 end) as title_share,
+       avg(case when review_comment_message is not null then 1.0 else 0.0 end) as message_share,
+       avg(cast(length(review_comment_message) as double)) as mean_message_chars
+from (select distinct * from stg_order_reviews) r
+group by 1, 2""", "stg_order_reviews")

@@ -217,6 +217,10 @@ def review_response_time(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.review_response_time(MarketplaceTables(spark, folder).staged("stg_order_reviews"))
 
 
+def review_text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.review_text_quality(MarketplaceTables(spark, folder).staged("stg_order_reviews"))
+
+
 def order_status_daily(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.order_status_daily(MarketplaceTables(spark, folder).staged("stg_orders"))
 

@@ -17,6 +17,7 @@ REFERENCE_SQL = {
     "late_delivery_rate_by_seller": delivery.LATE_DELIVERY_RATE_BY_SELLER_SQL,
     "review_score_vs_delay": delivery.REVIEW_SCORE_VS_DELAY_SQL,
     "review_response_time": delivery.REVIEW_RESPONSE_TIME_SQL,
+    "review_text_quality": delivery.REVIEW_TEXT_QUALITY_SQL,
     "order_status_daily": delivery.ORDER_STATUS_DAILY_SQL,
     "basket_size_distribution": delivery.BASKET_SIZE_DISTRIBUTION_SQL,
     "customer_repeat_purchase": customers.CUSTOMER_REPEAT_PURCHASE_SQL,
