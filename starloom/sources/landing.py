@@ -52,7 +52,9 @@ def read_landing_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line of every CSV file under ``root``, as (path, line_no, line).
 
     ``path`` is relative to the parent of ``root`` (so it starts with root's
-    own name) and lines are numbered from 1 per file.
+    own name) and lines are numbered from 1 per file. A UTF-8 byte-order mark
+    at the start of a file is not part of its first line (the line reader
+    skips it).
     """
     text = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
             .text(root)
