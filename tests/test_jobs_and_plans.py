@@ -8,6 +8,7 @@ from collections import Counter
 
 from starloom import queries
 from starloom.plans import jobs
+from starloom.schemas import export_table
 from starloom.sources.parquet import MarketplaceTables
 from starloom.sources.tables import TableStore
 
@@ -60,3 +61,18 @@ def test_scans_read_only_needed_columns_and_push_filters(spark, small_dir):
 def test_hot_key_aggregations_combine_before_the_shuffle(spark, small_dir):
     plan = executed_plan(queries.seller_sales_summary(spark, small_dir))
     assert "partial_count" in plan and "partial_sum" in plan
+
+
+def test_loading_cleaned_csv_returns_the_rows_written(spark, medium_dir):
+    table = export_table("order_reviews")
+    lines = jobs.export_lines(queries.landing_lines(spark, medium_dir), "order_reviews")
+    written = jobs.cleaned_table(lines, table)
+    loaded = queries.csv_load_schema(spark, medium_dir)
+    assert loaded.columns == list(table.columns)
+    assert rows(loaded) == rows(written) and sum(rows(loaded).values()) > 0
+
+
+def test_ingested_table_holds_the_cleaned_rows(spark, medium_dir):
+    table = export_table("orders")
+    lines = jobs.export_lines(queries.landing_lines(spark, medium_dir), "orders")
+    assert rows(queries.ingest_table(spark, medium_dir)) == rows(jobs.cleaned_table(lines, table))
