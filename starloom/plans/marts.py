@@ -9,14 +9,15 @@ therefore overstates revenue; order-grain totals come from
 
 Both fan-out models share one join: orders, items and payments all hash-partition
 on ``order_id``, so the second join reuses the first join's partitioning and the
-plan has one shuffle per input. AQE splits a skewed order if one appears.
+plan has one shuffle per input. An order whose item x payment output is huge is
+spread over many tasks by ``fanout_join``; that test reads only the key columns.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from starloom.operators.joins import broadcast_if_small
+from starloom.operators.joins import broadcast_if_small, fanout_join
 from starloom.plans.staging import with_staging_sql
 
 
@@ -56,31 +57,49 @@ def dim_products(stg_products: DataFrame, stg_translation: DataFrame) -> DataFra
             .select("product_id", "product_category_name_english"))
 
 
+ORDER_COLUMNS = ["order_id", "order_status", "order_purchase_timestamp", "order_approved_at",
+                 "order_delivered_carrier_date", "order_delivered_customer_date",
+                 "order_estimated_delivery_date", "customer_id"]
+
+
 def order_item_payment_rows(stg_orders: DataFrame, stg_order_items: DataFrame,
-                            stg_order_payments: DataFrame) -> DataFrame:
-    """Orders joined to their items and payments on ``order_id``: n*m rows per order."""
-    return (stg_orders.alias("o")
-            .join(stg_order_items.alias("i"), "order_id", "inner")
-            .join(stg_order_payments.alias("p"), "order_id", "inner"))
+                            stg_order_payments: DataFrame, order_columns: list[str],
+                            item_columns: list[str], payment_columns: list[str]) -> DataFrame:
+    """Orders joined to their items and payments on ``order_id``: n*m rows per order.
+
+    Only the named columns of each input are read. Orders meet items in a
+    plain join (AQE splits an order with very many items); the item x payment
+    fan-out goes through ``fanout_join``, which spreads an order with a huge
+    n*m output over many tasks.
+    """
+    orders = stg_orders.select("order_id", *order_columns)
+    items = stg_order_items.select("order_id", *item_columns)
+    payments = stg_order_payments.select("order_id", *payment_columns)
+    return fanout_join(orders.join(items, "order_id", "inner"), payments, "order_id",
+                       stg_order_items.select("order_id"), stg_order_payments.select("order_id"))
 
 
 def dim_orders(stg_orders: DataFrame, stg_order_items: DataFrame,
                stg_order_payments: DataFrame) -> DataFrame:
     """Order dates with item and payment detail, one row per item x payment."""
-    return order_item_payment_rows(stg_orders, stg_order_items, stg_order_payments).select(
-        "order_id", "o.order_status", "o.order_purchase_timestamp", "o.order_approved_at",
-        "o.order_delivered_carrier_date", "o.order_delivered_customer_date",
-        "o.order_estimated_delivery_date", "o.customer_id", "i.shipping_limit_date",
-        "i.order_item_id", "i.price", "i.freight_value", "i.seller_id",
-        "p.payment_sequential", "p.payment_type", "p.payment_installments", "p.payment_value")
+    rows = order_item_payment_rows(
+        stg_orders, stg_order_items, stg_order_payments, ORDER_COLUMNS[1:],
+        ["shipping_limit_date", "order_item_id", "price", "freight_value", "seller_id"],
+        ["payment_sequential", "payment_type", "payment_installments", "payment_value"])
+    return rows.select(
+        *ORDER_COLUMNS, "shipping_limit_date", "order_item_id", "price", "freight_value",
+        "seller_id", "payment_sequential", "payment_type", "payment_installments", "payment_value")
 
 
 def fact_sales(stg_orders: DataFrame, stg_order_items: DataFrame,
                stg_order_payments: DataFrame) -> DataFrame:
     """Sales fact at item x payment grain; no status filter, repeats kept."""
-    return order_item_payment_rows(stg_orders, stg_order_items, stg_order_payments).select(
-        "order_id", "o.customer_id", "o.order_purchase_timestamp", "i.product_id",
-        "p.payment_value", "o.order_status")
+    rows = order_item_payment_rows(
+        stg_orders, stg_order_items, stg_order_payments,
+        ["customer_id", "order_purchase_timestamp", "order_status"],
+        ["product_id", "order_item_id", "seller_id"], ["payment_sequential", "payment_value"])
+    return rows.select("order_id", "customer_id", "order_purchase_timestamp", "product_id",
+                       "payment_value", "order_status")
 
 
 # --- reference SQL (DuckDB) over raw-table views -------------------------------
