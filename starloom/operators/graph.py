@@ -1,18 +1,19 @@
-"""Connected components of the seller-person purchase graph.
-
-Nodes are sellers (every seller with an item row) and people (every
-``customer_unique_id``); a seller and a person are linked when the person
-bought an item from the seller. A component is named by the smallest node id
-in it (binary string order).
-
-The graph is bipartite, so labels propagate in alternating half-steps: each
-seller takes the smallest label among itself and its buyers, then each person
-the smallest among itself and its sellers. Every half-step is one join and one
-``min`` aggregation, which Spark combines map-side, so a seller with a huge
-number of buyers reaches the shuffle as one partial minimum per task. The loop
-stops when no label changes; each round's labels are checkpointed to the
-shared checkpoint folder so the plan does not grow with the number of rounds
-and a lost executor recomputes at most one round.
+"""Connected components, and those of the seller-person purchase graph.
+
+``connected_components`` alternates two steps that both hang nodes below the
+smallest node they know. The *large* step links every neighbour greater than a
+node to the smallest of the node and its neighbours; the *small* step does the
+same for the smaller neighbours and the node itself. Chains shrink by a constant
+factor per round, so rounds grow with the logarithm of the longest chain, and
+the loop ends when the links are stars. Per-node minima are combined map-side
+and joined back with joins that Spark can split, so a node with a large share of
+all links does not end up in one task. Each round is checkpointed to the shared
+checkpoint folder: the plan does not grow, and a lost executor costs one round.
+
+In the purchase graph nodes are sellers (every seller with an item row) and
+people (every ``customer_unique_id``); a seller and a person are linked when the
+person bought an item from the seller. A component is named by the smallest node
+id in it (binary string order).
 """
 
 from __future__ import annotations
@@ -22,7 +23,42 @@ from pyspark.sql import functions as F
 
 from starloom.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 200
+
+def _large_step(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
+    least = both.groupBy("high").agg(F.least(F.min("low"), F.first("high")).alias("least"))
+    return (both.join(least, "high").where("low > high")
+            .select(F.col("low").alias("high"), F.col("least").alias("low")).distinct())
+
+
+def _small_step(links: DataFrame) -> DataFrame:
+    least = links.groupBy("high").agg(F.min("low").alias("least"))
+    moved = links.join(least, "high").where("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
+    return moved.unionByName(least.select("high", F.col("least").alias("low"))).distinct()
+
+
+def _state(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (its smallest node) for every node of an edge.
+
+    ``edges`` has two columns of one orderable type. Direction, repeated edges
+    and nulls do not matter; an edge from a node to itself makes a component of
+    its own.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    a, b = (F.col(f"`{c}`") for c in edges.columns)
+    edges = edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).where(a.isNotNull() & b.isNotNull())
+    edges = edges.distinct().checkpoint()
+    links = edges.where("high > low")
+    before = None
+    while (now := _state(links)) != before:
+        links, before = _small_step(_large_step(links)).checkpoint(), now
+    named = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    nodes = edges.select(F.explode(F.array("high", "low")).alias("node")).distinct()
+    return nodes.join(named, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
 
 def purchase_edges(stg_orders: DataFrame, stg_order_items: DataFrame,
@@ -37,41 +73,17 @@ def purchase_edges(stg_orders: DataFrame, stg_order_items: DataFrame,
             .distinct())
 
 
-def _relabel(own: DataFrame, key: str, via_edges: DataFrame, other_key: str,
-             other_labels: DataFrame) -> DataFrame:
-    """New labels for ``key`` nodes: min of their own and their neighbours' labels.
-
-    ``changed`` marks the nodes whose label went down in this step.
-    """
-    from_neighbours = (via_edges.join(other_labels.select(F.col(other_key).alias("_n"), "label"),
-                                      via_edges[other_key] == F.col("_n"))
-                       .groupBy(key).agg(F.min("label").alias("n_label")))
-    rows = own.select(key, "label").join(from_neighbours, key, "left")
-    lowered = F.col("n_label").isNotNull() & (F.col("n_label") < F.col("label"))
-    return rows.select(key, F.when(lowered, F.col("n_label")).otherwise(F.col("label")).alias("label"),
-                       lowered.alias("changed"))
-
-
 def seller_customer_components(stg_orders: DataFrame, stg_order_items: DataFrame,
                                stg_customers: DataFrame) -> DataFrame:
     """One row per seller or person: kind, node id and its component's smallest id."""
-    spark = stg_orders.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = purchase_edges(stg_orders, stg_order_items, stg_customers).checkpoint()
-    sellers = (stg_order_items.where(F.col("seller_id").isNotNull())
-               .select(F.col("seller_id").alias("seller")).distinct()
-               .select("seller", F.col("seller").alias("label")).checkpoint())
-    people = (stg_customers.where(F.col("customer_unique_id").isNotNull())
-              .select(F.col("customer_unique_id").alias("person")).distinct()
-              .select("person", F.col("person").alias("label")).checkpoint())
-    for _ in range(MAX_ROUNDS):
-        sellers = _relabel(sellers, "seller", edges, "person", people).checkpoint()
-        people = _relabel(people, "person", edges, "seller", sellers).checkpoint()
-        if not (sellers.where("changed").limit(1).count() or people.where("changed").limit(1).count()):
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")
-    return (sellers.select(F.lit("seller").alias("kind"), F.col("seller").alias("node"),
-                           F.col("label").alias("component"))
-            .unionByName(people.select(F.lit("person").alias("kind"), F.col("person").alias("node"),
-                                       F.col("label").alias("component"))))
+    def tagged(kind: str, column) -> F.Column:
+        return F.struct(F.col(column).alias("id"), F.lit(kind).alias("kind"))
+
+    sellers = stg_order_items.where("seller_id is not null").select(tagged("seller", "seller_id").alias("node")).distinct()
+    people = (stg_customers.where("customer_unique_id is not null")
+              .select(tagged("person", "customer_unique_id").alias("node")).distinct())
+    edges = (purchase_edges(stg_orders, stg_order_items, stg_customers)
+             .select(tagged("seller", "seller").alias("a"), tagged("person", "person").alias("b"))
+             .unionByName(sellers.unionByName(people).select(F.col("node").alias("a"), F.col("node").alias("b"))))
+    return connected_components(edges).select("node.kind", F.col("node.id").alias("node"),
+                                              F.col("component.id").alias("component"))
