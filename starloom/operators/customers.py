@@ -8,10 +8,11 @@ a hot order or person never drags raw payment rows through a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.delivery import DAY, seconds_between
+from starloom.operators.ordering import ranked_within
 from starloom.plans.staging import with_staging_sql
 
 DECIMAL = "decimal(38,9)"
@@ -85,42 +86,6 @@ def cohort_retention_monthly(stg_orders: DataFrame, stg_customers: DataFrame) ->
             .select("cohort_month", "month_offset", "customers", "cohort_size"))
 
 
-def ranked_within(rows: DataFrame, group: str, order: list[str], partitions: int | None = None) -> DataFrame:
-    """Rows of each ``group`` numbered by ``order``, with the previous row's ``order[0]``.
-
-    Adds ``rank`` (1-based) and ``previous`` (the first ordering column of the
-    row before, NULL for the first). A group may be arbitrarily large: rows are
-    range-partitioned on (group, order), so one group can span many tasks.
-    Each task numbers its run of a group; a small table of runs (one row per
-    task and group) gives every run its offset and the last value of the run
-    before it.
-    """
-    n = partitions or rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    keys = [group, *order]
-    sorted_rows = (rows.repartitionByRange(int(n), *keys)
-                   .sortWithinPartitions(*keys)
-                   .withColumn("_task", F.spark_partition_id())
-                   .withColumn("_pos", F.monotonically_increasing_id()))
-    local = Window.partitionBy("_task", group).orderBy("_pos")
-    numbered = sorted_rows.select(
-        "*", F.row_number().over(local).alias("_local"),
-        F.lag(order[0]).over(local).alias("_lag"))
-    runs = (sorted_rows.groupBy("_task", group)
-            .agg(F.count(F.lit(1)).alias("_n"),
-                 F.max_by(order[0], "_pos").alias("_last")))
-    across = Window.partitionBy(group).orderBy("_task")
-    offsets = runs.select(
-        "_task", group,
-        F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("_offset"),
-        F.lag("_last").over(across).alias("_before"))
-    joined = numbered.join(offsets, ["_task", group])
-    return joined.select(
-        *rows.columns,
-        (F.col("_offset") + F.col("_local")).cast("bigint").alias("rank"),
-        F.when(F.col("_local") == 1, F.col("_before")).otherwise(F.col("_lag")).alias("previous"))
-
-
 def customer_order_sequence(stg_orders: DataFrame, stg_customers: DataFrame) -> DataFrame:
     """Each person's orders numbered in time, with days since the previous one.
 

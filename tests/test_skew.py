@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from starloom.operators.customers import ranked_within
+from starloom.operators.ordering import ranked_within
 
 
 def test_ranked_within_splits_a_hot_group_across_tasks(spark):
