@@ -25,12 +25,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.texts import slices
 from starloom.sources.parquet import read_table
 
 SEQUENCE = 4096      # tokens of a training sequence
 OPEN = 4096          # sequences a task keeps open
 END_ID = 1           # closes every document
-CACHED = 400_000     # words whose ids a task remembers
+CACHED = 300_000     # words whose ids a task remembers
 _BREAKS = re.compile(r"[ \t\r\n]+")
 
 
@@ -68,7 +69,7 @@ def tokenized_pieces(documents: DataFrame, definition: str, length: int = SEQUEN
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode, end = WordTokenizer(definition), np.array([END_ID], "<u4").tobytes()
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             encoded = encode([t if isinstance(t, str) else "" for t in batch["text"]])
             for doc_id, ids in zip(batch["doc_id"].astype("Int64"), encoded):

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.hashing import SubstringHasher
 from starloom.llm.storage import stored
-from starloom.llm.texts import KEY, id_key, keyed_texts, utf8, whole_groups
+from starloom.llm.texts import KEY, id_key, keyed_texts, slices, utf8, whole_groups
 from starloom.sources.parquet import read_table
 
 LENGTH = 200       # bytes of a string that counts as repeated
@@ -70,22 +70,27 @@ def _span_bounds(at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _find_anchors(only_cores: bool):
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            parts = []
-            for doc_id, salt, text in zip(batch["doc_id"], batch["salt"], batch["text"]):
+        for batch in slices(batches):
+            found = []
+            for row, text in enumerate(batch["text"]):
                 hasher = SubstringHasher(utf8(text))
                 at = np.unique(anchor_of_windows(hasher))
-                if not len(at):
-                    continue
-                out = {"core": hasher.spans(at, at + LENGTH - SPREAD + 1).view(np.int64)}
-                if not only_cores:
+                if len(at):
+                    core = hasher.spans(at, at + LENGTH - SPREAD + 1)
+                    if only_cores:
+                        found.append((core,))
+                        continue
                     start, end = _span_bounds(at, hasher.size)
                     span = hasher.spans(start, end) + (at - start).astype(np.uint64)
-                    out |= {"doc_id": np.full(len(at), doc_id), "salt": np.full(len(at), salt, np.int32),
-                            "at": at, "span": span.view(np.int64), "size": np.full(len(at), hasher.size)}
-                parts.append(pd.DataFrame(out))
-            if parts:
-                yield pd.concat(parts, ignore_index=True)
+                    found.append((core, span, at, np.full(len(at), row), np.full(len(at), hasher.size)))
+            if found:
+                core, *more = (np.concatenate(x) for x in zip(*found))
+                out = {"core": core.view(np.int64)}
+                if more:
+                    span, at, row, size = more
+                    out |= {"doc_id": batch["doc_id"].to_numpy()[row], "salt": batch["salt"].to_numpy()[row],
+                            "at": at, "size": size, "span": span.view(np.int64)}
+                yield pd.DataFrame(out)
     return find
 
 
@@ -98,7 +103,7 @@ def _windows_of(context: bytes, at: int, first: int, low: int, high: int) -> tup
 
 def _open_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One row per open anchor: the bytes of its span and the windows that name it."""
-    for batch in batches:
+    for batch in slices(batches):
         rows = []
         for doc_id, salt, text, opens in zip(*(batch[c] for c in ("doc_id", "salt", "text", "opens"))):
             data = utf8(text)
@@ -127,7 +132,7 @@ def _resolve(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _exploded_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for rows in batches:
+    for rows in slices(batches):
         found = [_windows_of(*x) for x in zip(rows["context"], rows["at"], rows["low"], rows["low"], rows["high"])]
         if found:
             owner = np.repeat(np.arange(len(rows)), [len(x[0]) for x in found])

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.hashing import mix64
 from starloom.llm.storage import stored
-from starloom.llm.texts import KEY, NO_ID, id_key, keyed_texts, shingle_hashes, utf8, whole_groups
+from starloom.llm.texts import KEY, NO_ID, id_key, keyed_texts, shingle_hashes, slices, utf8, whole_groups
 from starloom.operators.graph import connected_components
 from starloom.sources.parquet import read_table
 
@@ -67,7 +67,7 @@ class _Parts:
 
 def _describe(words: int):
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = [shingle_hashes(utf8(t), words) for t in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "salt": batch["salt"],
                                 "n_shingles": [len(s) for s in sets], "set_id": [_set_id(s) for s in sets]})
@@ -77,7 +77,7 @@ def _describe(words: int):
 def _cut(words: int, percent: int, named: bool):
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts_of = _Parts(percent)
-        for batch in batches:
+        for batch in slices(batches):
             sets = [s for t in batch["text"] if len(s := shingle_hashes(utf8(t), words))]
             found = [parts_of(s) for s in sets]
             if found:
@@ -91,7 +91,7 @@ def _cut(words: int, percent: int, named: bool):
 def _send(words: int):
     """A set's tokens, once for every cell that it takes part in."""
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for text, set_id, cells in zip(batch["text"], batch["set_id"], batch["cells"]):
                 tokens = shingle_hashes(utf8(text), words).tobytes()

@@ -48,6 +48,13 @@ def shingle_hashes(data: bytes, words: int) -> np.ndarray:
     return np.unique(hasher.spans((ends - lengths)[:len(found) - size + 1], ends[size - 1:]))
 
 
+def slices(batches: Iterator[pd.DataFrame], rows: int = 256) -> Iterator[pd.DataFrame]:
+    """The same rows in small frames, so that what is derived from a frame stays small."""
+    for batch in batches:
+        for first in range(0, len(batch), rows):
+            yield batch.iloc[first:first + rows]
+
+
 def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
     """Rows that arrive sorted by ``keys``, in frames that never cut a group in two."""
     held = None

@@ -27,6 +27,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.texts import slices
 from starloom.sources.parquet import read_table
 
 TRAINING_TEXTS = 6_000
@@ -36,7 +37,7 @@ SPREAD = 4         # characters that a subsequence may spread over
 SHARPNESS = 4      # power of the word kernel
 LONGEST_WORD = 24  # longer words are read in stretches of this length
 CALM_WORDS = 20    # neutral words that every text is taken to hold besides its own
-CACHED = 300_000   # words whose weight a task remembers
+CACHED = 200_000   # words whose weight a task remembers
 FOLDS = 5
 _NOT_IN_WORDS = re.compile(r"[^\w\s]|_")
 _PATTERNS = [(j, k) for k in range(2, SPREAD) for j in range(1, k)]
@@ -158,14 +159,12 @@ def train(labelled: DataFrame) -> ToxicityModel:
 
     def embed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kernel = WordKernel(landmarks)
-        for batch in batches:
-            for first in range(0, len(batch), 200):
-                part = batch.iloc[first:first + 200]
-                words = [words_of(t) for t in part["text"]]
-                names = {w: i for i, w in enumerate({w for ws in words for w in ws})}
-                like = kernel(list(names)) if names else np.zeros((1, len(landmarks)), np.float32)
-                means = [like[[names[w] for w in ws]].sum(axis=0) / (len(ws) + CALM_WORDS) for ws in words]
-                yield pd.DataFrame({"toxic": part["toxic"], "mean": [m.astype(np.float32) for m in means]})
+        for batch in slices(batches):
+            words = [words_of(t) for t in batch["text"]]
+            names = {w: i for i, w in enumerate({w for ws in words for w in ws})}
+            like = kernel(list(names)) if names else np.zeros((1, len(landmarks)), np.float32)
+            means = [like[[names[w] for w in ws]].sum(axis=0) / (len(ws) + CALM_WORDS) for ws in words]
+            yield pd.DataFrame({"toxic": batch["toxic"], "mean": [m.astype(np.float32) for m in means]})
 
     rows = labelled.mapInPandas(embed, "toxic int, mean array<float>").toPandas()
     x, y = np.stack(rows["mean"]).astype(float), rows["toxic"].to_numpy(float)
@@ -183,7 +182,7 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         scorer = model.scorer()
         for texts in batches:
-            yield pd.Series(scorer(texts.tolist()))
+            yield pd.Series(np.concatenate([scorer(texts[i:i + 256]) for i in range(0, len(texts), 256)] or [np.empty(0)]))
 
     return documents.withColumn("toxicity", F.pandas_udf(score, "double")("text"))
 

@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.texts import utf8
+from starloom.llm.texts import slices, utf8
 from starloom.session import new_work_folder
 from starloom.sources.parquet import read_table
 
@@ -62,7 +62,7 @@ def _record(page_id, url, payload: bytes, digest: str, refers_to) -> bytes:
 
 
 def _write_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in slices(batches):
         out = []
         for page_id, url, html, refers_to in zip(batch["page_id"].astype("Int64"), batch["url"], batch["html"], batch["refers_to"].astype("Int64")):
             payload = utf8(html)
