@@ -17,6 +17,7 @@ block with its own token union, so no task holds a whole large group.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -45,23 +46,42 @@ class _Parts:
     Sizes fall into classes whose bounds grow by 1/t, so two similar sets are
     in the same class or in neighbouring ones; each set is cut as its own class
     and the one below prescribe.
+
+    Agreeing on a part that is empty says nothing. There are therefore a few more
+    parts than the differing tokens can reach together with the empty ones, and
+    empty parts are left out. A set with more empty parts than expected keeps
+    them; a pair can only depend on them if both sets do.
     """
 
     def __init__(self, percent: int):
-        self.percent, self.bounds = percent, [1]
+        self.percent, self.bounds, self.cuts = percent, [1], []
+
+    def _add_class(self) -> None:
+        low = self.bounds[-1]
+        high = max(low + 1, -(-low * 100 // self.percent))
+        most = (high - 1) * (100 - self.percent) // self.percent  # tokens in which similar sets differ
+        parts = most + 1
+        while parts < 2 * most + 2:
+            empty = parts * math.exp(-low / parts)
+            if parts - empty - 2 * math.sqrt(empty) > most:
+                break
+            parts += 1
+        self.bounds.append(high)
+        self.cuts.append((most, parts))
 
     def __call__(self, tokens: np.ndarray) -> np.ndarray:
         while self.bounds[-1] <= len(tokens):
-            self.bounds.append(max(self.bounds[-1] + 1, -(-self.bounds[-1] * 100 // self.percent)))
+            self._add_class()
         size_class = int(np.searchsorted(self.bounds, len(tokens), "right")) - 1
         out, scrambled = [], mix64(tokens)
         for c in range(max(size_class - 1, 0), size_class + 1):
-            most = (self.bounds[c + 1] - 1) * (100 - self.percent) // self.percent
+            most, parts = self.cuts[c]
             if most:  # else only equal sets are similar
-                parts = np.zeros(most + 1, np.uint64)
-                np.add.at(parts, (tokens % np.uint64(most + 1)).astype(np.int64), scrambled)
-                names = np.arange(most + 1, dtype=np.uint64) + np.uint64(c << 40)
-                out.append(mix64(parts ^ mix64(names)))
+                sums = np.zeros(parts, np.uint64)
+                np.add.at(sums, (tokens % np.uint64(parts)).astype(np.int64), scrambled)
+                names = mix64(np.arange(parts, dtype=np.uint64) + np.uint64(c << 40))
+                full = sums != 0
+                out.append(mix64(sums ^ names)[full if np.count_nonzero(full) > most else slice(None)])
         return np.concatenate(out).view(np.int64) if out else np.empty(0, np.int64)
 
 
@@ -157,7 +177,7 @@ def similar_sets(texts: DataFrame, sets: DataFrame, words: int, percent: int) ->
                  "group", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
                  "block")).alias("cells")))
     one = sets.groupBy("set_id").agg(F.min(F.struct(*KEY)).alias("one")).select("set_id", "one.*")
-    return (texts.dropDuplicates(KEY).join(cells.join(one, "set_id"), KEY)
+    return (texts.join(cells.join(one, "set_id"), KEY)
             .mapInPandas(_send(words), "group long, left int, right int, block int, set_id long, tokens binary")
             .repartition(*CELL).sortWithinPartitions(*CELL)
             .mapInPandas(_compare(percent), "a long, b long"))
@@ -180,16 +200,21 @@ def components(documents: DataFrame, words: int = 3, percent: int = 90) -> DataF
     first = grouped.groupBy("component").agg(F.min("one").alias("first"))
     of_set = grouped.join(first, "component").select("set_id", "first")
     own = F.struct(*KEY)
-    return (sets.join(of_set, "set_id", "left")
-            .select(*KEY, "n_shingles", F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(own).alias("component")))
+    found = sets.join(of_set, "set_id", "left").select(
+        *KEY, "n_shingles", F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(own).alias("component"))
+    return stored(found, "similar-components")
 
 
 def one_per_component(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``documents`` with one row of every component of similar texts: that with the smallest key."""
     kept = (components(documents, words, percent).where("component = struct(doc_id, salt)")
-            .select(F.col("doc_id").alias("_key"), F.col("salt").alias("_salt")).distinct())
-    rows = documents.withColumns({"_key": id_key(), "_salt": F.hash("text")}).join(kept, ["_key", "_salt"])
-    return rows.dropDuplicates(["_key", "_salt"]).select(*[f"`{c}`" for c in documents.columns])
+            .groupBy(F.col("doc_id").alias("_key"), F.col("salt").alias("_salt")).agg(F.count(F.lit(1)).alias("copies")))
+    rows = documents.withColumns({"_key": id_key(), "_salt": F.hash("text")})
+    if kept.where("copies > 1").isEmpty():
+        rows = rows.join(kept, ["_key", "_salt"], "left_semi")
+    else:  # rows with equal ids and texts
+        rows = rows.join(kept, ["_key", "_salt"]).dropDuplicates(["_key", "_salt"])
+    return rows.select(*[f"`{c}`" for c in documents.columns])
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
