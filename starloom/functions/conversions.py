@@ -27,13 +27,13 @@ from pyspark.sql import functions as F
 DECIMAL_TYPE = "decimal(38,9)"
 
 # Shape of a timestamp once white space is collapsed: 4-digit year, then 1-2 digit fields.
-TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
+TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 TIMESTAMP_PATTERN = "yyyy-M-d H:m:s"
 # Number text: optional sign, digits with optional point (or a leading point), optional exponent.
-DECIMAL_SHAPE = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER_SHAPE = r"^[+-]?[0-9]+$"
+DECIMAL_SHAPE = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+INTEGER_SHAPE = r"^[+-]?[0-9]+\z"
 # Calendar date text: year-month-day.
-DATE_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+DATE_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def _col(c: Column | str) -> Column:

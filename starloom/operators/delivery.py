@@ -68,7 +68,7 @@ def late_delivery_rate_by_seller(stg_orders: DataFrame, stg_order_items: DataFra
 
 def review_score_vs_delay(stg_orders: DataFrame, stg_order_reviews: DataFrame) -> DataFrame:
     """Per review score: reviews of delivered orders, mean delay days and late share."""
-    reviews = stg_order_reviews.distinct().select("order_id", "review_score")
+    reviews = stg_order_reviews.select("review_id", "order_id", "review_score").distinct()
     delivered = delivered_orders(stg_orders).select("order_id", "delay_days", "late")
     rows = reviews.join(delivered, "order_id", "inner")
     return (rows.groupBy("review_score")
@@ -79,7 +79,8 @@ def review_score_vs_delay(stg_orders: DataFrame, stg_order_reviews: DataFrame) -
 
 def review_response_time(stg_order_reviews: DataFrame) -> DataFrame:
     """Per review and order: hours from the survey being sent to its answer."""
-    return (stg_order_reviews.distinct()
+    needed = ["review_id", "order_id", "review_score", "review_answer_timestamp", "review_creation_date"]
+    return (stg_order_reviews.select(*needed).distinct()
             .select("review_id", "order_id", "review_score",
                     (seconds_between("review_answer_timestamp", "review_creation_date") / HOUR)
                     .alias("response_hours")))
@@ -108,13 +109,15 @@ def review_text_quality(stg_order_reviews: DataFrame) -> DataFrame:
     (NULL when the date did not parse). Shares are over all reviews of the
     group; the mean message length (characters) is over reviews with a message.
     """
-    reviews = stg_order_reviews.distinct()
+    reviews = stg_order_reviews.select(
+        "review_id", "order_id", "review_score", "review_creation_date", F.col("review_comment_title").isNotNull().alias("titled"),
+        F.length("review_comment_message").alias("message_chars")).distinct()
     return (reviews.groupBy("review_score",
                             F.trunc("review_creation_date", "month").alias("month"))
             .agg(F.count(F.lit(1)).alias("reviews"),
-                 F.avg(F.col("review_comment_title").isNotNull().cast("double")).alias("title_share"),
-                 F.avg(F.col("review_comment_message").isNotNull().cast("double")).alias("message_share"),
-                 F.avg(F.length("review_comment_message").cast("double")).alias("mean_message_chars")))
+                 F.avg(F.col("titled").cast("double")).alias("title_share"),
+                 F.avg(F.col("message_chars").isNotNull().cast("double")).alias("message_share"),
+                 F.avg(F.col("message_chars").cast("double")).alias("mean_message_chars")))
 
 
 # --- reference SQL (DuckDB) -------------------------------------------------------

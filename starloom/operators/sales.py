@@ -159,7 +159,7 @@ def payment_type_mix(stg_order_payments: DataFrame) -> DataFrame:
                      F.sum("payment_value").cast(DECIMAL).alias("value")))
     total = per_type.select(F.sum("value")).scalar()
     return per_type.select("payment_type", "payments", "orders", "value",
-                           (F.col("value").cast("double") / total.cast("double")).alias("value_share"))
+                           (F.col("value").cast("double") / F.nullif(total.cast("double"), F.lit(0.0))).alias("value_share"))
 
 
 def installment_distribution(stg_order_payments: DataFrame) -> DataFrame:

@@ -114,28 +114,3 @@ DIM_REVIEWS_SQL = with_staging_sql(
     """select review_id, review_score, review_comment_title, review_comment_message,
        review_creation_date, review_answer_timestamp, order_id
 from stg_order_reviews""", "stg_order_reviews")
-
-DIM_PRODUCTS_SQL = with_staging_sql(
-    """select p.product_id, t.product_category_name_english
-from stg_products p
-join stg_product_category_name_translation t on p.product_category_name = t.product_category_name""",
-    "stg_products", "stg_product_category_name_translation")
-
-DIM_ORDERS_SQL = with_staging_sql(
-    """select o.order_id, o.order_status, o.order_purchase_timestamp, o.order_approved_at,
-       o.order_delivered_carrier_date, o.order_delivered_customer_date,
-       o.order_estimated_delivery_date, o.customer_id, i.shipping_limit_date, i.order_item_id,
-       i.price, i.freight_value, i.seller_id, p.payment_sequential, p.payment_type,
-       p.payment_installments, p.payment_value
-from stg_order_items i
-join stg_orders o on i.order_id = o.order_id
-join stg_order_payments p on o.order_id = p.order_id""",
-    "stg_orders", "stg_order_items", "stg_order_payments")
-
-FACT_SALES_SQL = with_staging_sql(
-    """select o.order_id, o.customer_id, o.order_purchase_timestamp, i.product_id,
-       p.payment_value, o.order_status
-from stg_orders o
-join stg_order_items i on o.order_id = i.order_id
-join stg_order_payments p on o.order_id = p.order_id""",
-    "stg_orders", "stg_order_items", "stg_order_payments")

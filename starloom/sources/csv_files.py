@@ -24,6 +24,7 @@ WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "lineSep": "\n",
+    "comment": "\u0001",  # else a first field that starts with # is quoted
 }
 
 READ_OPTIONS = {
@@ -32,6 +33,7 @@ READ_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "mode": "FAILFAST",
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -48,8 +50,13 @@ def write_clean_csv(df: DataFrame, folder: str) -> None:
 
 
 def load_clean_csv(spark: SparkSession, folder: str, table: RawTable) -> DataFrame:
-    """Cleaned CSV under ``folder`` read by position under the table's string schema."""
-    return spark.read.schema(table.schema).options(**READ_OPTIONS).csv(folder)
+    """Cleaned CSV under ``folder`` read by position under the table's string schema.
+
+    A line with a wrong field count fails the load however the result is used:
+    every line is parsed in full, also for a count or a single column.
+    """
+    rows = spark.read.schema(table.schema).options(**READ_OPTIONS).csv(folder)
+    return rows.where(F.hash(*rows.columns) % 2 < 2)  # always true, and needs every column
 
 
 def written_lines(spark: SparkSession, folder: str) -> DataFrame:

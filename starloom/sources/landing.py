@@ -90,7 +90,7 @@ def number_lines(text: DataFrame, path: Column) -> DataFrame:
 
 def relative_path(file_uri: Column, root: str) -> Column:
     """A file's path relative to the parent of ``root`` (so it starts with root's name)."""
-    path = F.regexp_replace(file_uri, r"^file:", "")
+    path = F.url_decode(F.replace(F.regexp_replace(file_uri, r"^file:(//)?", ""), F.lit("+"), F.lit("%2B")))
     root = root.rstrip("/")
     root = root[len("file:"):] if root.startswith("file:") else root
     parent = root.rsplit("/", 1)[0] if "/" in root else ""
@@ -218,7 +218,8 @@ def float_text(x: Column) -> Column:
 
 def int_text(x: Column) -> Column:
     """Canonical integer text: ``01037`` -> ``1037``, ``+5`` -> ``5``."""
-    return F.trim(x).try_cast("decimal(38,0)").cast("string")
+    digits = F.regexp_replace(F.trim(x), r"^([+-]?)0*([0-9]+)$", "$1$2")
+    return F.when(digits.rlike("^[+-]?0$"), "0").otherwise(F.regexp_replace(digits, r"^\+", ""))
 
 
 def bool_text(x: Column) -> Column:

@@ -1,14 +1,14 @@
 """Keyed upserts into a stored table, in batch or from a stream.
 
-``BucketedTable`` stores rows hash-partitioned by key into a fixed number of
-bucket folders. An upsert rewrites only the buckets its batch touches: those
-buckets' current rows, minus the keys in the batch, plus the batch rows,
-replace the buckets through dynamic partition overwrite. The cost of a batch
-is its own size plus the touched buckets, not the whole table.
-
-Replaying the same batch gives the same table (an upsert is idempotent), so
-``start_payments_upsert`` gets exactly-once results from ``foreachBatch`` and
-the stream's checkpoint.
+``KeyedTable`` keeps every batch as a folder of its own and never rewrites an
+older one, so a batch costs its own size and a crash can lose nothing that was
+stored. A batch counts once Spark has marked its folder as complete. Reading takes
+the newest row of every key: that of the latest batch, and within a batch the one
+that arrived last. The choice is an aggregation with map-side combine, so a key
+that is updated very often stays cheap.
+
+Replaying a batch replaces its own folder, so ``start_payments_upsert`` gets
+exactly-once results from ``foreachBatch`` and the stream's checkpoint.
 """
 
 from __future__ import annotations
@@ -18,64 +18,49 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.plans.staging import stg_order_payments
-from starloom.session import ensure_checkpoint_dir
 
-BUCKET = "_bucket"
+ARRIVAL = "_arrival"
 
 
-class BucketedTable:
-    """A Parquet table at ``root`` hash-partitioned by ``keys`` into ``buckets`` folders."""
+class KeyedTable:
+    """Rows of ``keys`` and other columns, stored as one Parquet folder per batch under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], buckets: int = 64):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.keys = list(keys)
-        self.buckets = buckets
+    def __init__(self, spark: SparkSession, root: str, keys: list[str]):
+        self.spark, self.root, self.keys = spark, root.rstrip("/"), list(keys)
 
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
-
-    def _exists(self) -> bool:
+    def _batches(self) -> list[int]:
+        """Numbers of the batches that were written in full."""
         jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(self.root, "_SUCCESS")))
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.root}/batch=*/_SUCCESS")
+        found = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+        return sorted(int(f.getPath().getParent().getName().partition("=")[2]) for f in found or [])
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.root).drop(BUCKET)
-
-    def upsert(self, batch: DataFrame) -> None:
-        """Insert or replace the batch's rows by key; a later row wins within the batch order."""
-        rows = batch.dropDuplicates(self.keys).withColumn(BUCKET, self._bucket())
-        if not self._exists():
-            rows.write.mode("overwrite").partitionBy(BUCKET).parquet(self.root)
-            return
-        touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        current = self.spark.read.parquet(self.root).where(F.col(BUCKET).isin(touched))
-        kept = current.join(rows.select(*self.keys), self.keys, "left_anti")
-        merged = kept.unionByName(rows.select(*current.columns))
-        # Cut the lineage to the files about to be replaced before overwriting them.
-        ensure_checkpoint_dir(self.spark)
-        merged = merged.checkpoint()
-        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            merged.write.mode("overwrite").partitionBy(BUCKET).parquet(self.root)
-        finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        """The newest row of every key."""
+        paths = [f"{self.root}/batch={n}" for n in self._batches()]
+        rows = self.spark.read.option("basePath", self.root).parquet(*paths)
+        columns = [c for c in rows.columns if c not in ("batch", ARRIVAL)]
+        newest = F.max_by(F.struct(*columns), F.struct(F.col("batch").cast("long"), ARRIVAL))
+        return rows.groupBy(*self.keys).agg(newest.alias("_row")).select("_row.*")
+
+    def upsert(self, batch: DataFrame, number: int | None = None) -> None:
+        """Insert or replace the batch's rows by key; of rows with one key the last wins.
+
+        A ``number`` that was used before replaces that batch.
+        """
+        number = max(self._batches(), default=-1) + 1 if number is None else number
+        batch.withColumn(ARRIVAL, F.monotonically_increasing_id()).write.mode("overwrite").parquet(f"{self.root}/batch={number}")
 
 
 PAYMENT_KEY = ["order_id", "payment_sequential"]
 
 
-def start_payments_upsert(spark: SparkSession, raw_payments_stream: DataFrame, table: BucketedTable,
+def start_payments_upsert(spark: SparkSession, raw_payments_stream: DataFrame, table: KeyedTable,
                           checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Type a stream of raw payment rows and upsert them by (order, payment number)."""
     typed = stg_order_payments(raw_payments_stream)
     writer = (typed.writeStream
-              .foreachBatch(lambda df, _batch_id: table.upsert(df))
+              .foreachBatch(lambda df, batch_id: table.upsert(df, batch_id))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -28,12 +28,10 @@ def spark():
     builder = (SparkSession.builder.master("local[4]")
                .appName("starloom-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="starloom-ckpt-"))
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC"))
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="starloom-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
     session.sparkContext.setLogLevel("ERROR")
     configure(session)
     yield session

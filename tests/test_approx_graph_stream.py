@@ -20,7 +20,7 @@ from starloom.sources import landing
 from starloom.sources.parquet import MarketplaceTables
 from starloom.streaming import landing as landing_stream
 from starloom.streaming import orders as order_streams
-from starloom.streaming.upsert import PAYMENT_KEY, BucketedTable, start_payments_upsert
+from starloom.streaming.upsert import PAYMENT_KEY, KeyedTable, start_payments_upsert
 
 
 def test_approx_distinct_customers_within_five_percent(spark, medium_dir):
@@ -148,7 +148,7 @@ def test_payments_upsert_stream(spark):
     schema = raw_table("raw_order_payments").schema
     waves = [[("o1", "1", "card", "1", "10.0"), ("o2", "1", "card", "2", "5.0"), ("o2", "1", "card", "2", "5.0")],
              [("o2", "1", "card", "2", "5.0"), ("o3", "1", "boleto", "1", "7.5")]]
-    table = BucketedTable(spark, f"{work}/table", PAYMENT_KEY, buckets=4)
+    table = KeyedTable(spark, f"{work}/table", PAYMENT_KEY)
     for i, rows in enumerate(waves):
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{work}/stage/{i}")
         part = [f for f in os.listdir(f"{work}/stage/{i}") if f.endswith(".parquet")][0]

@@ -14,9 +14,6 @@ STAR = {
     "dim_geolocation": marts.DIM_GEOLOCATION_SQL,
     "dim_sellers": marts.DIM_SELLERS_SQL,
     "dim_reviews": marts.DIM_REVIEWS_SQL,
-    "dim_products": marts.DIM_PRODUCTS_SQL,
-    "dim_orders": marts.DIM_ORDERS_SQL,
-    "fact_sales": marts.FACT_SALES_SQL,
 }
 
 
