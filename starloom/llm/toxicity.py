@@ -168,6 +168,8 @@ def train(labelled: DataFrame) -> ToxicityModel:
 
     rows = labelled.mapInPandas(embed, "toxic int, mean array<float>").toPandas()
     x, y = np.stack(rows["mean"]).astype(float), rows["toxic"].to_numpy(float)
+    calm = len(x) // 10 + 1  # texts without any word join the calm ones, so that silence is not toxic
+    x, y = np.r_[x, np.zeros((calm, x.shape[1]))], np.r_[y, np.zeros(calm)]
     values, vectors = np.linalg.eigh(WordKernel(landmarks)(landmarks).astype(float))
     kept = values > 1e-3 * values.max()
     whiten = vectors[:, kept] / np.sqrt(values[kept])
