@@ -2,11 +2,12 @@
 
 Every run of five words is hashed once. The top bits of the hash choose one of
 ``BINS`` bins, and a bin keeps its smallest hash. An empty bin copies a filled
-one: each bin has its own random order of all others, and takes the first that is
-filled (optimal densification), so two texts that fill the same bins copy alike.
-Of every bin the lowest ``BITS`` bits are stored. Two fingerprints agree in a bin
-by chance once in 2**``BITS``; the estimate of their Jaccard similarity is
-corrected for that. All steps are DataFrame expressions.
+one, chosen by draws of its own until one is filled (optimal densification), so
+two texts that fill the same bins copy alike. After ``PROBES`` draws, which only
+short texts need, the filled bin that comes first in the bin's own random order
+is taken. Of every bin the lowest ``BITS`` bits are stored. Two fingerprints agree
+in a bin by chance once in 2**``BITS``; the estimate of their Jaccard similarity
+is corrected for that. All steps are DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from starloom.sources.parquet import read_table
 WORDS = 5       # of a shingle
 BIN_BITS = 7
 BINS = 1 << BIN_BITS
+PROBES = 8
 BITS = 8        # stored of every bin
 
 
@@ -47,12 +49,19 @@ def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
     out = out.select(*kept, least.alias("_least"))
     out = out.select(*kept, "_least", F.map_from_arrays(F.transform("_least", _bin), "_least").alias("_of_bin"))
 
+    def drawn(b: Column, k: int) -> Column:
+        return F.pmod(F.xxhash64(b, F.lit(k)), F.lit(BINS)).cast("int")
+
     def copied(b: Column) -> Column:
         order = F.transform("_least", lambda h: F.struct(F.xxhash64(b, _bin(h)).alias("place"), h.alias("hash")))
         return F.array_min(order)["hash"]
 
-    full = F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)),
-                       lambda b: F.coalesce(F.try_element_at("_of_bin", b), copied(b)).bitwiseAND((1 << BITS) - 1).cast("short"))
+    def fill(of_bin: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), lambda b: F.coalesce(
+            F.try_element_at(of_bin, b), *[F.try_element_at(of_bin, drawn(b, k)) for k in range(PROBES)], copied(b)).bitwiseAND((1 << BITS) - 1).cast("short"))
+
+    # As the argument of a function the map is built once for a row, not once for a bin.
+    full = F.transform(F.array("_of_bin"), fill)[0]
     return out.select(*kept, full.alias(name))
 
 
