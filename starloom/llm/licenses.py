@@ -6,7 +6,8 @@ least ``CONTAINED`` of the template's distinct words. The join compares few
 blocks: words are ordered by how many documents hold them, rarest first, and a
 block can only match if it holds one of the template's first words in that order
 (prefix filter), has enough words in all (length filter), and has enough of the
-template left from its first shared word on (positional filter). The filters
+template left from its first shared word on (positional filter). Texts that hold
+too few of every template's words are not cut into blocks at all. The filters
 lose no match. The main path has DataFrame expressions only.
 
 Phrases that name a licence are templates too, all of whose words a block must
@@ -16,6 +17,8 @@ hold; a check of the word order then gives their places.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +27,7 @@ from starloom.llm.storage import stored
 from starloom.llm.texts import KEY, NO_ID, id_key
 from starloom.sources.parquet import read_table
 
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 STEP = 24         # a block has twice as many words
 CONTAINED = 0.9   # share of a notice's words that a block must hold
 
@@ -47,7 +50,7 @@ NOTICES = {  # usual wording of notices: label
 def _words() -> Column:
     """The text's words, A-Z read as a-z; other letters keep their case."""
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-    return F.regexp_extract_all(F.translate(F.coalesce("text", F.lit("")), upper, lower), F.lit(WORD), F.lit(0))
+    return F.array_remove(F.split(F.translate(F.coalesce("text", F.lit("")), upper, lower), BETWEEN_WORDS), "")
 
 
 def _texts_array(items) -> Column:
@@ -71,20 +74,22 @@ def matching_blocks(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     stand in order, in words from 0; each place is told by one block).
     """
     vocabulary = sorted({w for t in (*PHRASES, *NOTICES) for w in t.split()})
-    held = F.explode(F.array_intersect(_words(), _texts_array(vocabulary)))
-    rarity = {r["word"]: r["count"] for r in documents.select(held.alias("word")).groupBy("word").count().collect()}
+    worded = documents.select(id_key().alias("doc_id"), F.hash("text").alias("salt"), _words().alias("words"))
+    worded = worded.select("*", F.array_intersect("words", _texts_array(vocabulary)).alias("held"))
+    enough = [F.size(F.array_intersect("held", _texts_array(words))) >= least for *_, words, least in _templates({})]
+    rows = stored(worded.select(*KEY, F.size("words").cast("long").alias("n_words"), "held",
+                                F.when(reduce(or_, enough), F.col("words")).alias("words")), "licence-words")
+    rarity = {r["word"]: r["count"] for r in rows.select(F.explode("held").alias("word")).groupBy("word").count().collect()}
     templates = _templates(rarity)
     first = {w for *_, words, least in templates for w in words[:len(words) - least + 1]}
     starts = F.filter(F.transform("words", lambda w, i: F.when(w.isin(*first), F.floor(i / F.lit(STEP)))), lambda b: b.isNotNull())
     blocks = F.array_distinct(F.flatten(F.transform(starts, lambda b: F.array(b, F.greatest(b - 1, F.lit(0))))))
-    rows = (documents.select(id_key().alias("doc_id"), F.hash("text").alias("salt"), _words().alias("words"))
-            .select(*KEY, F.size("words").cast("long").alias("n_words"), F.transform(blocks, lambda b: F.struct(
-                (b * STEP).alias("start"), F.slice("words", (b * STEP + 1).cast("int"), 2 * STEP).alias("words"))).alias("blocks")))
-    rows = stored(rows, "licence-blocks")
+    blocks = rows.where("words is not null").select(*KEY, "words", F.explode(blocks).alias("b")).select(
+        *KEY, (F.col("b") * STEP).alias("start"), F.slice("words", (F.col("b") * STEP + 1).cast("int"), 2 * STEP).alias("words"))
     table = F.array(*[F.struct(_texts_array(text).alias("text"), F.lit(label).alias("label"), F.lit(phrase).alias("phrase"),
                                _texts_array(words).alias("rare_first"), F.lit(least).alias("least"))
                       for text, label, phrase, words, least in templates])
-    block = rows.select(*KEY, F.explode("blocks").alias("block")).select(*KEY, "block.start", "block.words", table.alias("templates"))
+    block = blocks.withColumn("templates", table)
 
     def shared_from(t: Column) -> Column:
         """The place, in the template's order, of the first word that the block holds."""

@@ -24,8 +24,8 @@ from starloom.llm.storage import stored
 from starloom.llm.texts import KEY, id_key
 from starloom.sources.parquet import read_table
 
-WORD = r"[^\x20\x09-\x0D]+"
-WORD_AND_SPACE = r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
+WORD = r"\S+"            # white space is ASCII's: space, tab, line and page breaks
+WORD_AND_SPACE = r"\S+\s*"
 WEIGHTS = (3, 1, 2)     # of the sources in order, repeating
 TOTAL = 1.5             # words of the mix for each word of the input
 MOST = 2                # times a source's words may be taken
