@@ -27,7 +27,8 @@ from starloom.llm.storage import stored
 from starloom.llm.texts import KEY, NO_ID, id_key
 from starloom.sources.parquet import read_table
 
-BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# ASCII but letters and digits; listed one by one, as Java matches ranges far slower
+BETWEEN_WORDS = "[" + "".join(f"\\x{c:02x}" for c in range(128) if not chr(c).isalnum()) + "]+"
 STEP = 24         # a block has twice as many words
 CONTAINED = 0.9   # share of a notice's words that a block must hold
 
