@@ -1,10 +1,12 @@
 """Scoring texts for toxicity with a string-kernel support vector machine.
 
-Two words are alike as far as they share subsequences of three characters, where
-a subsequence may skip characters and counts less the wider it spreads. An insult
-with inserted or changed characters therefore stays close to the plain one. A
-text is compared with another through the mean of its words' feature vectors, so
-what counts is how densely insulting words stand, not how long a text is.
+Two words are alike as far as they share subsequences of three characters, which
+may skip characters in between. A word that spells out another one, with up to
+``GAP`` characters between its letters, counts as that word. Letters that stand
+alone, one after the other, are read as one word. An insult with spaces or
+characters inserted therefore weighs as much as the plain one. A text is compared
+with another through the mean of its words' feature vectors, so what counts is
+how densely insulting words stand, not how long a text is.
 
 The kernel against all training texts is replaced by its Nyström approximation:
 ``LANDMARKS`` words that set toxic and other training texts apart span the
@@ -32,65 +34,83 @@ from starloom.sources.parquet import read_table
 
 TRAINING_TEXTS = 6_000
 LANDMARKS = 128
-DECAY = 0.8        # weight of a subsequence for each character that it spreads over
-SPREAD = 4         # characters that a subsequence may spread over
+SPREAD = 8         # characters that a subsequence may spread over
+GAP = 2            # characters between the letters of a word that is spelled out
+SPELLED = 4        # letters of the shortest word that is looked for in this way
 SHARPNESS = 4      # power of the word kernel
-LONGEST_WORD = 24  # longer words are read in stretches of this length
+LONGEST_WORD = 32  # longer words are read in stretches of this length that overlap by half
 CALM_WORDS = 20    # neutral words that every text is taken to hold besides its own
 CACHED = 200_000   # words whose weight a task remembers
 FOLDS = 5
 _NOT_IN_WORDS = re.compile(r"[^\w\s]|_")
-_PATTERNS = [(j, k) for k in range(2, SPREAD) for j in range(1, k)]
+_LONE_LETTERS = re.compile(r"(?<!\S)(?:\w\s+){2,}\w(?!\S)")
 
 
 def words_of(text) -> list[str]:
-    """Lower-case words without punctuation; long ones in stretches."""
-    found = _NOT_IN_WORDS.sub("", text.lower()).split() if isinstance(text, str) else []
-    if len(text or "") > LONGEST_WORD and max(map(len, found), default=0) > LONGEST_WORD:
-        found = [w[i:i + LONGEST_WORD] for w in found for i in range(0, len(w), LONGEST_WORD)]
+    """Lower-case words without punctuation; lone letters in a row as one word, long words in stretches."""
+    if not isinstance(text, str):
+        return []
+    found = _LONE_LETTERS.sub(lambda run: "".join(run[0].split()), _NOT_IN_WORDS.sub("", text.lower())).split()
+    if max(map(len, found), default=0) > LONGEST_WORD:
+        half = LONGEST_WORD // 2
+        found = [w[i:i + LONGEST_WORD] for w in found for i in range(0, max(len(w) - half, 1), half)]
     return found
 
 
-def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Owner, feature and weight of every word's gapped subsequences, in the order of the words.
-
-    A word's weights have unit length, repeats of a subsequence taken singly.
-    """
-    padded = [f"^{w}$" for w in words]
-    text = "".join(padded) + "\0" * SPREAD
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-    n = len(codes) - SPREAD
-    owner = np.repeat(np.arange(len(padded) + 1), [*map(len, padded), SPREAD])
-    features = np.stack([(codes[:n] << np.uint64(42)) | (codes[j:n + j] << np.uint64(21)) | codes[k:n + k]
-                         for j, k in _PATTERNS], axis=1)
-    inside = np.stack([owner[:n] == owner[k:n + k] for _, k in _PATTERNS], axis=1)
-    own = np.repeat(owner[:n], len(_PATTERNS))[inside.ravel()]
-    weight = np.tile([DECAY ** (k + 1) for _, k in _PATTERNS], n)[inside.ravel()]
-    length = np.sqrt(np.bincount(own, weight ** 2, len(words)))
-    return own, features[inside], weight / length[own]
-
-
 class WordKernel:
     """Similarity of words to the landmarks, 0 to 1."""
 
     def __init__(self, landmarks: list[str]):
-        self.landmarks = landmarks
-        own, feature, weight = subsequences(landmarks)
-        self.features, at = np.unique(feature, return_inverse=True)
-        self.table = np.zeros((len(self.features) + 1, len(landmarks)), np.float32)
-        np.add.at(self.table, (at, own), weight.astype(np.float32))
+        self.letters = np.unique(self._codes(landmarks))
+        self.features = np.unique(self._subsequences(landmarks)[1])
+        self.rows = max((1 << 20) // len(self.features), 1)  # words at a time, so that their vectors stay small
+        self.table = np.concatenate([self._counts(landmarks[i:i + self.rows]) for i in range(0, len(landmarks), self.rows)]).T
+        self.table = self.table / self._lengths(landmarks)
+        between = f"[^ ]{{0,{GAP}}}?"
+        self.spellings = [(i, re.compile(between.join(w))) for i, w in enumerate(landmarks) if len(w) >= SPELLED]
+
+    @staticmethod
+    def _codes(words: list[str]) -> np.ndarray:
+        return np.frombuffer("".join(f"^{w}$" for w in words).encode("utf-32-le", "surrogatepass"), np.uint32)
+
+    def _subsequences(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Owner and number of every gapped subsequence that has only letters of the landmarks."""
+        codes, lengths = self._codes(words), np.array([len(w) + 2 for w in words])
+        letter = np.minimum(np.searchsorted(self.letters, codes), len(self.letters) - 1)
+        known = self.letters[letter] == codes
+        owner, base, owners, numbers = np.repeat(np.arange(len(words)), lengths), len(self.letters), [], []
+        for k in range(2, SPREAD):
+            ends = np.flatnonzero((owner[:-k] == owner[k:]) & known[:-k] & known[k:])
+            for j in range(1, k):
+                at = ends[known[ends + j]]
+                owners.append(owner[at])
+                numbers.append((letter[at] * base + letter[at + j]) * base + letter[at + k])
+        return np.concatenate(owners), np.concatenate(numbers)
+
+    def _counts(self, words: list[str]) -> np.ndarray:
+        """How often each word has each of the landmarks' subsequences."""
+        owner, number = self._subsequences(words)
+        at = np.minimum(np.searchsorted(self.features, number), len(self.features) - 1)
+        known = self.features[at] == number
+        counts = np.bincount(owner[known] * len(self.features) + at[known], minlength=len(words) * len(self.features))
+        return counts.reshape(len(words), -1).astype(np.float32)
+
+    @staticmethod
+    def _lengths(words: list[str]) -> np.ndarray:
+        """Lengths of the words' feature vectors, repeats of a subsequence taken singly."""
+        letters = np.array([len(w) + 2 for w in words])
+        return np.sqrt(sum((k - 1) * np.maximum(letters - k, 0) for k in range(2, SPREAD))).astype(np.float32)
 
     def __call__(self, words: list[str]) -> np.ndarray:
-        out = np.zeros((len(words), len(self.landmarks)), np.float32)
-        for first in range(0, len(words), 4096):
-            own, feature, weight = subsequences(words[first:first + 4096])
-            at = np.searchsorted(self.features, feature)
-            known = self.features[np.minimum(at, len(self.features) - 1)] == feature
-            own, at, weight = own[known], at[known], weight[known].astype(np.float32)
-            if len(own):
-                new = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
-                out[first + own[new]] = np.add.reduceat(self.table[at] * weight[:, None], new, axis=0)
-        return np.minimum(out, 1) ** SHARPNESS
+        out = np.zeros((len(words), self.table.shape[1]), np.float32)
+        for first in range(0, len(words), self.rows):
+            out[first:first + self.rows] = self._counts(words[first:first + self.rows]) @ self.table
+        out = np.minimum(out / self._lengths(words)[:, None], 1) ** SHARPNESS
+        text, ends = " ".join(words), np.cumsum([len(w) + 1 for w in words])
+        for landmark, spelling in self.spellings:
+            found = [m.start() for m in spelling.finditer(text)]
+            out[np.searchsorted(ends, found, "right"), landmark] = 1
+        return out
 
 
 @dataclass
@@ -170,12 +190,13 @@ def train(labelled: DataFrame) -> ToxicityModel:
     x, y = np.stack(rows["mean"]).astype(float), rows["toxic"].to_numpy(float)
     calm = len(x) // 10 + 1  # texts without any word join the calm ones, so that silence is not toxic
     x, y = np.r_[x, np.zeros((calm, x.shape[1]))], np.r_[y, np.zeros(calm)]
-    values, vectors = np.linalg.eigh(WordKernel(landmarks)(landmarks).astype(float))
+    like = WordKernel(landmarks)(landmarks).astype(float)
+    values, vectors = np.linalg.eigh((like + like.T) / 2)
     kept = values > 1e-3 * values.max()
     whiten = vectors[:, kept] / np.sqrt(values[kept])
     mapped = x @ whiten
     scale = np.sqrt((mapped ** 2).sum(axis=1).mean()) or 1.0
-    weights, bias = _support_vectors(mapped / scale, y, cost=1000.0)
+    weights, bias = _support_vectors(mapped / scale, y, cost=10_000.0)
     return ToxicityModel(landmarks, whiten @ weights / scale, bias)
 
 

@@ -183,3 +183,22 @@ def test_toxic_texts_are_told_apart_also_with_inserted_characters(spark):
     calm_text = " ".join(calm)
     plain, altered, none = model.scorer()([calm_text, calm_text + " blorkxface", None])
     assert plain < altered and none < 0.5
+
+
+def test_disguised_insults_are_found_though_training_had_only_plain_ones(spark):
+    rng = random.Random(8)
+    calm = [a + b + c for a in ("lo", "ra", "mi", "tu") for b in ("ven", "sal", "por", "den") for c in ("", "ta", "is")]
+    rude = ["blorkface", "snarfhead", "grubwit"]  # invented insults, disguised on purpose below
+
+    def text(*insults):
+        words = rng.choices(calm, k=40)
+        for insult in insults:
+            words.insert(rng.randrange(40), insult)
+        return " ".join(words)
+
+    rows = [(text(*rng.choices(rude, k=2)) if i % 4 == 0 else text(), int(i % 4 == 0)) for i in range(400)]
+    score = toxicity.train(spark.createDataFrame(rows, "text string, toxic int")).scorer()
+    disguises = [" ".join, "x".join, "xq".join, " x ".join, ". ".join, lambda w: w[:3] + "zz" + w[3:], lambda w: w[0] + "k" + w[1:]]
+    for disguise in disguises:
+        assert (score([text(disguise(a), disguise(b)) for a in rude for b in rude]) >= 0.5).all()
+    assert (score([text() for _ in range(50)] + [text("a b c d e f g"), text("x".join("loventa"))]) < 0.5).all()
