@@ -101,7 +101,10 @@ def _taken_blocks(sources: DataFrame) -> DataFrame:
 
     counts = drawn.withColumn("count", border("upto") - border("after"))
     earlier = Window.partitionBy("source_no").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    slot = (counts.withColumn("first", F.coalesce(F.sum("count").over(earlier), F.lit(0))).where("count > 0")
+    firsts = counts.withColumn("first", F.coalesce(F.sum("count").over(earlier), F.lit(0))).where("count > 0")
+    # The windows leave all shards in one task; their slots are far more rows and are dealt out.
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slot = (firsts.select("source_no", "shard", "blocks", "first", "count").repartition(tasks, "source_no", "shard")
             .select("source_no", "blocks", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("count") - 1)).alias("slot"))
             .where(F.col("slot") < MOST * F.col("blocks")))
     turn = F.floor(F.col("slot") / F.col("blocks"))

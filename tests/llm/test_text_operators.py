@@ -87,6 +87,17 @@ def test_the_mix_takes_no_word_more_than_twice(documents):
     assert sorted(map(str, rows)) == sorted(map(str, mixing.mix_plan(documents).collect()))
 
 
+def test_the_slots_of_a_large_mix_are_spread_over_tasks(spark):
+    sources = spark.createDataFrame([(1, 25_600_000, 3.2e7, 200_000), (2, 12_800_000, 1.28e7, 100_000)],
+                                    "source_no int, source_size long, target double, blocks long")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = mixing._taken_blocks(sources).groupBy(F.spark_partition_id()).agg(F.sum("times").alias("slots")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(tasks) > 1 and abs(sum(t.slots for t in tasks) - 350_000) <= 2
+
+
 def test_archives_give_back_every_page_from_any_split(spark):
     inner = "<p>" + "x" * 3000
     pages = [(1, "http://a/ b\r\n", inner), (2, None, inner), (3, "http://ü", inner), (4, "", None), (5, "u", "é" * 600), (None, "n", "short"), (5, "u", "é" * 600)]
