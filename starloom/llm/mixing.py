@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.storage import stored
-from starloom.llm.texts import KEY, id_key
+from starloom.llm.texts import KEY, id_key, text_key
 from starloom.sources.parquet import read_table
 
 WORD = r"\S+"            # white space is ASCII's: space, tab, line and page breaks
@@ -120,7 +120,7 @@ def mix_plan(documents: DataFrame) -> DataFrame:
     words; a null source is a source.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    rows = stored(documents.select("doc_id", id_key().alias("_key"), F.hash("text").alias("salt"), "source", size.alias("size")), "mix-sizes")
+    rows = stored(documents.select("doc_id", id_key().alias("_key"), text_key().alias("salt"), "source", size.alias("size")), "mix-sizes")
     cells = -(-rows.count() // CELL) or 1
     rows = rows.select("*", _source_key().alias("name"), F.pmod(F.xxhash64("_key", "salt"), F.lit(cells)).alias("cell"))
     sums = rows.groupBy("name", "cell").agg(F.first("source").alias("source"), F.sum("size").alias("words"))
@@ -157,7 +157,7 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
     plan = (mix_plan(documents).where("taken > 0")
             .select(id_key().alias("_key"), F.col("salt").alias("_salt"), "parts",
                     F.explode(F.sequence(F.lit(1), F.array_max(F.col("parts.times")))).alias("_turn")))
-    rows = documents.withColumns({"_key": id_key(), "_salt": F.hash("text")}).dropDuplicates(["_key", "_salt"])
+    rows = documents.withColumns({"_key": id_key(), "_salt": text_key()}).dropDuplicates(["_key", "_salt"])
     words = F.regexp_extract_all("text", F.lit(WORD_AND_SPACE), F.lit(0))
     cut = F.transform(F.filter("parts", lambda p: p["times"] >= F.col("_turn")),
                       lambda p: F.array_join(F.slice(F.col("_words"), (p["start"] + 1).cast("int"), p["words"].cast("int")), ""))

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.hashing import SubstringHasher
 from starloom.llm.storage import stored
-from starloom.llm.texts import KEY, id_key, keyed_texts, slices, utf8, whole_groups
+from starloom.llm.texts import KEY, id_key, keyed_texts, slices, text_key, utf8, whole_groups
 from starloom.sources.parquet import read_table
 
 LENGTH = 200       # bytes of a string that counts as repeated
@@ -149,7 +149,7 @@ def repeated_ranges(texts: DataFrame, hot_spans: int = HOT_SPANS) -> DataFrame:
     cores = (texts.mapInPandas(_find_anchors(True), "core long")
              .groupBy("core").count().where("count > 1").select("core"))
     anchors = texts.mapInPandas(_find_anchors(False),
-                                "doc_id long, salt int, at int, size int, core long, span long")
+                                "doc_id long, salt long, at int, size int, core long, span long")
     alive = stored(anchors.join(cores, "core", "left_semi"), "repeat-anchors")
     spans = alive.groupBy("core", "span").agg(F.count(F.lit(1)).alias("n"),
                                               F.min(F.struct("doc_id", "salt", "at")).alias("one"))
@@ -164,13 +164,13 @@ def repeated_ranges(texts: DataFrame, hot_spans: int = HOT_SPANS) -> DataFrame:
     def contexts(rows: DataFrame) -> DataFrame:
         per_text = rows.groupBy(*KEY).agg(F.collect_list(F.struct("core", "at")).alias("opens"))
         return texts.join(per_text, KEY).mapInPandas(
-            _open_contexts, "doc_id long, salt int, core long, at int, low int, high int, context binary")
+            _open_contexts, "doc_id long, salt long, core long, at int, low int, high int, context binary")
 
-    ranges = "doc_id long, salt int, start int, end int"
+    ranges = "doc_id long, salt long, start int, end int"
     edges = (contexts(opens.where(F.col("kinds") <= hot_spans))
              .repartition("core").sortWithinPartitions("core").mapInPandas(_repeated_windows, ranges))
     windows = (contexts(opens.where(F.col("kinds") > hot_spans))
-               .mapInPandas(_exploded_windows, "doc_id long, salt int, start int, hash long"))
+               .mapInPandas(_exploded_windows, "doc_id long, salt long, start int, hash long"))
     often = windows.groupBy("hash").count().where("count > 1").select("hash")
     hot = windows.join(often, "hash", "left_semi").select(*KEY, "start", (F.col("start") + LENGTH).alias("end"))
     return whole.unionByName(edges).unionByName(hot)
@@ -210,7 +210,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
               .agg(F.collect_list(F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")).alias("ranges"))
               .select(F.col("doc_id").alias("_key"), F.col("salt").alias("_salt"), "ranges"))
     cut = F.pandas_udf(_cut, "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
-    joined = documents.join(ranges, (id_key() == F.col("_key")) & (F.hash("text") == F.col("_salt")), "left")
+    joined = documents.join(ranges, (id_key() == F.col("_key")) & (text_key() == F.col("_salt")), "left")
     return joined.select(*[documents[c] for c in documents.columns], cut("text", "ranges").alias("kept"))
 
 

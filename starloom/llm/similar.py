@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.hashing import mix64
 from starloom.llm.storage import stored
-from starloom.llm.texts import KEY, NO_ID, id_key, keyed_texts, shingle_hashes, slices, utf8, whole_groups
+from starloom.llm.texts import KEY, NO_ID, id_key, keyed_texts, shingle_hashes, slices, text_key, utf8, whole_groups
 from starloom.operators.graph import connected_components
 from starloom.sources.parquet import read_table
 
@@ -192,7 +192,7 @@ def components(documents: DataFrame, words: int = 3, percent: int = 90) -> DataF
     all, is linked with nothing. Keys are those of ``texts.keyed_texts``.
     """
     texts = keyed_texts(documents)
-    sets = stored(texts.mapInPandas(_describe(words), "doc_id long, salt int, n_shingles long, set_id long"), "similar-sets")
+    sets = stored(texts.mapInPandas(_describe(words), "doc_id long, salt long, n_shingles long, set_id long"), "similar-sets")
     full = sets.where("n_shingles > 0")
     named = connected_components(similar_sets(texts, full, words, percent)).withColumnRenamed("node", "set_id")
     least = full.groupBy("set_id").agg(F.min(F.struct(*KEY)).alias("one"))
@@ -209,7 +209,7 @@ def one_per_component(documents: DataFrame, words: int = 5, percent: int = 80) -
     """``documents`` with one row of every component of similar texts: that with the smallest key."""
     kept = (components(documents, words, percent).where("component = struct(doc_id, salt)")
             .groupBy(F.col("doc_id").alias("_key"), F.col("salt").alias("_salt")).agg(F.count(F.lit(1)).alias("copies")))
-    rows = documents.withColumns({"_key": id_key(), "_salt": F.hash("text")})
+    rows = documents.withColumns({"_key": id_key(), "_salt": text_key()})
     if kept.where("copies > 1").isEmpty():
         rows = rows.join(kept, ["_key", "_salt"], "left_semi")
     else:  # rows with equal ids and texts

@@ -19,12 +19,17 @@ def id_key(column: str = "doc_id") -> Column:
     return F.coalesce(F.col(column).cast("bigint"), F.lit(NO_ID))
 
 
+def text_key(column: str = "text") -> Column:
+    """Tells texts apart; 64 bits, so that different texts of a large table do not meet."""
+    return F.xxhash64(column)
+
+
 def keyed_texts(documents: DataFrame) -> DataFrame:
     """``doc_id``, a hash of the text that tells rows with equal ids apart, and the text.
 
     Rows without an id share one stand-in id; the hash keeps them apart.
     """
-    return documents.select(id_key().alias("doc_id"), F.hash("text").alias("salt"), "text")
+    return documents.select(id_key().alias("doc_id"), text_key().alias("salt"), "text")
 
 
 def utf8(text) -> bytes:

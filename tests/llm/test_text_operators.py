@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.llm import fingerprints, licenses, mixing, neighbours, packing, repeats, similar, tokencounts, toxicity, warc
+from starloom.llm.texts import text_key
 
 OPERATORS = [
     repeats.remove_repeats, similar.components, similar.one_per_component, mixing.mix_plan, mixing.mixed_documents,
@@ -46,7 +47,7 @@ def test_repeated_bytes_are_exactly_those_of_repeated_strings(documents, hot):
         ranges = defaultdict(set)
         for r in repeats.repeated_ranges(repeats.keyed_texts(documents), hot_spans=0).collect():
             ranges[r.doc_id, r.salt].update(range(r.start, r.end))
-        copies = Counter(r for r in documents.select("doc_id", F.hash("text").alias("h")).where("doc_id is not null").collect())
+        copies = Counter(r for r in documents.select("doc_id", text_key().alias("h")).where("doc_id is not null").collect())
         total = sum(len(v) * copies[k] for k, v in ranges.items() if k in copies)
         assert total == sum(n * removed for (doc_id, _, removed), n in expected.items() if doc_id is not None)
 
@@ -162,6 +163,14 @@ def test_fingerprints_estimate_similarity(spark):
     assert likeness[0] == pytest.approx(496 / 601, abs=0.12) and likeness[1:] == [1.0, 1.0]
 
 
+def test_texts_without_id_whose_short_hashes_are_equal_are_all_kept(spark):
+    texts = spark.range(300_000).select(F.concat(F.lit("text "), "id").alias("text"))
+    pair = texts.groupBy(F.hash("text")).agg(F.collect_list("text").alias("texts")).where("size(texts) > 1").first().texts
+    df = spark.createDataFrame([(None, t, "a") for t in pair], "doc_id long, text string, source string")
+    assert {r.text for r in fingerprints.with_edited_texts(df).collect()} == set(pair)
+    assert {r.text for r in similar.one_per_component(df).collect()} == set(pair)
+
+
 def test_neighbours_reach_nine_tenths_of_the_exact_ones(spark):
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((20, 16))
