@@ -1,7 +1,7 @@
 """Finding licence notices: a set-similarity join of text blocks with templates.
 
-A text is cut into overlapping blocks of words, so every passage of up to
-``STEP`` words lies whole in one. A block matches a template when it holds at
+A text is cut into overlapping blocks of words, long enough that every passage
+of the longest template's length, and half as much again, lies whole in one. A block matches a template when it holds at
 least ``CONTAINED`` of the template's distinct words. The join compares few
 blocks: words are ordered by how many documents hold them, rarest first, and a
 block can only match if it holds one of the template's first words in that order
@@ -17,6 +17,7 @@ hold; a check of the word order then gives their places.
 from __future__ import annotations
 
 import math
+import re
 from functools import reduce
 from operator import or_
 
@@ -24,12 +25,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.storage import stored
-from starloom.llm.texts import KEY, NO_ID, id_key
+from starloom.llm.texts import KEY, NO_ID, id_key, text_key
 from starloom.sources.parquet import read_table
 
 # ASCII but letters and digits; listed one by one, as Java matches ranges far slower
 BETWEEN_WORDS = "[" + "".join(f"\\x{c:02x}" for c in range(128) if not chr(c).isalnum()) + "]+"
-STEP = 24         # a block has twice as many words
 CONTAINED = 0.9   # share of a notice's words that a block must hold
 
 PHRASES = {  # words that stand one after the other: label
@@ -45,6 +45,14 @@ NOTICES = {  # usual wording of notices: label
     "released under the mit license": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
+    "use copy modify and or distribute this software for any purpose with or without fee": "isc",
+    "source code form is subject to the terms of the mozilla public license": "mpl",
+    "gnu lesser general public license": "lgpl",
+    "gnu affero general public license": "agpl",
+    "eclipse public license": "epl",
+    "cc0 1 0 universal": "cc0",
+    "waived all copyright and related or neighboring rights": "cc0",
+    "this is free and unencumbered software released into the public domain": "unlicense",
 }
 
 
@@ -58,35 +66,45 @@ def _texts_array(items) -> Column:
     return F.array(*[F.lit(x) for x in items])
 
 
-def _templates(rarity: dict[str, int]) -> list[tuple]:
-    """Text, label, whether a phrase, its words rarest first, how many must occur."""
+def _template_words(text: str) -> list[str]:
+    """A template's words, cut and folded like those of the texts."""
+    return re.sub("[A-Z]", lambda c: c[0].lower(), re.sub(BETWEEN_WORDS, " ", text)).split(" ")
+
+
+def _templates(phrases: dict[str, str], notices: dict[str, str], rarity: dict[str, int]) -> list[tuple]:
+    """Words, label, whether a phrase, its distinct words rarest first, how many must occur."""
     out = []
-    for text, label, phrase in [(t, l, True) for t, l in PHRASES.items()] + [(t, l, False) for t, l in NOTICES.items()]:
-        words = sorted(set(text.split()), key=lambda w: (rarity.get(w, 0), w))
-        out.append((text.split(), label, phrase, words, len(words) if phrase else math.ceil(CONTAINED * len(words))))
+    for template, label, phrase in [(t, l, True) for t, l in phrases.items()] + [(t, l, False) for t, l in notices.items()]:
+        text = [w for w in _template_words(template) if w]
+        if not text:
+            continue
+        words = sorted(set(text), key=lambda w: (rarity.get(w, 0), w))
+        out.append((text, label, phrase, words, len(words) if phrase else math.ceil(CONTAINED * len(words))))
     return out
 
 
-def matching_blocks(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+def matching_blocks(documents: DataFrame, phrases: dict[str, str], notices: dict[str, str]) -> tuple[DataFrame, DataFrame]:
     """Every row's number of words, and every match of a block with a template.
 
     Matches have ``doc_id``, ``salt``, ``label``, ``phrase``, ``share`` (of the
     template's words that the block holds) and ``places`` (where a phrase's words
     stand in order, in words from 0; each place is told by one block).
     """
-    vocabulary = sorted({w for t in (*PHRASES, *NOTICES) for w in t.split()})
-    worded = documents.select(id_key().alias("doc_id"), F.hash("text").alias("salt"), _words().alias("words"))
+    templates = _templates(phrases, notices, {})
+    vocabulary = sorted({w for text, *_ in templates for w in text})
+    step = 3 * max(len(text) for text, *_ in templates) // 2 + 1  # a block has twice as many words
+    worded = documents.select(id_key().alias("doc_id"), text_key().alias("salt"), _words().alias("words"))
     worded = worded.select("*", F.array_intersect("words", _texts_array(vocabulary)).alias("held"))
-    enough = [F.size(F.array_intersect("held", _texts_array(words))) >= least for *_, words, least in _templates({})]
+    enough = [F.size(F.array_intersect("held", _texts_array(words))) >= least for *_, words, least in templates]
     rows = stored(worded.select(*KEY, F.size("words").cast("long").alias("n_words"), "held",
                                 F.when(reduce(or_, enough), F.col("words")).alias("words")), "licence-words")
     rarity = {r["word"]: r["count"] for r in rows.select(F.explode("held").alias("word")).groupBy("word").count().collect()}
-    templates = _templates(rarity)
+    templates = _templates(phrases, notices, rarity)
     first = {w for *_, words, least in templates for w in words[:len(words) - least + 1]}
-    starts = F.filter(F.transform("words", lambda w, i: F.when(w.isin(*first), F.floor(i / F.lit(STEP)))), lambda b: b.isNotNull())
+    starts = F.filter(F.transform("words", lambda w, i: F.when(w.isin(*first), F.floor(i / F.lit(step)))), lambda b: b.isNotNull())
     blocks = F.array_distinct(F.flatten(F.transform(starts, lambda b: F.array(b, F.greatest(b - 1, F.lit(0))))))
     blocks = rows.where("words is not null").select(*KEY, "words", F.explode(blocks).alias("b")).select(
-        *KEY, (F.col("b") * STEP).alias("start"), F.slice("words", (F.col("b") * STEP + 1).cast("int"), 2 * STEP).alias("words"))
+        *KEY, (F.col("b") * step).alias("start"), F.slice("words", (F.col("b") * step + 1).cast("int"), 2 * step).alias("words"))
     table = F.array(*[F.struct(_texts_array(text).alias("text"), F.lit(label).alias("label"), F.lit(phrase).alias("phrase"),
                                _texts_array(words).alias("rare_first"), F.lit(least).alias("least"))
                       for text, label, phrase, words, least in templates])
@@ -102,21 +120,23 @@ def matching_blocks(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
                         & (F.size(t["rare_first"]) - shared_from(t) + 1 >= t["least"]))
     pairs = (block.select(*KEY, "start", "words", F.explode(possible).alias("t"))
              .withColumn("overlap", F.size(F.array_intersect("words", "t.rare_first"))).where("overlap >= t.least"))
-    in_order = F.filter(F.sequence(F.lit(0), F.least(F.size("words"), F.lit(STEP)) - 1),
+    in_order = F.filter(F.sequence(F.lit(0), F.least(F.size("words"), F.lit(step)) - 1),
                         lambda i: F.slice("words", i + 1, F.size("t.text")) == F.col("t.text"))
     places = F.when(F.col("t.phrase"), F.transform(in_order, lambda i: F.col("start") + i))
     return rows.select(*KEY, "n_words"), pairs.select(
         *KEY, "t.label", "t.phrase", (F.col("overlap") / F.size("t.rare_first")).alias("share"), places.alias("places"))
 
 
-def find_licences(documents: DataFrame) -> DataFrame:
+def find_licences(documents: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
     """One row per row of ``documents``: its words and the licences that it names.
 
+    ``phrases`` and ``notices`` map wording of any length to labels.
+
     ``n_base`` counts the places of phrases, ``first_word`` and ``last_word``
     are the outermost ones, ``base_labels`` the phrases' labels; ``labels`` adds
     those of notices, and ``score`` is the largest share of a template found.
     """
-    rows, matches = matching_blocks(documents)
+    rows, matches = matching_blocks(documents, phrases, notices)
     found = matches.where("not phrase or size(places) > 0").distinct().groupBy(*KEY).agg(
         F.sum(F.when(F.col("phrase"), F.size("places")).otherwise(0)).alias("n_base"),
         F.min(F.array_min("places")).alias("first_word"), F.max(F.array_max("places")).alias("last_word"),

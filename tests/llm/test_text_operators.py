@@ -155,6 +155,17 @@ def test_licence_phrases_and_notices(spark):
                      4: (152, 1, 100, 100, "cc-by"), 5: (3, 0, None, None, "")}
 
 
+def test_further_licences_and_templates_of_any_length(spark):
+    long = " ".join(f"Clause{i}," for i in range(300))
+    texts = ["subject to the GNU Lesser General Public License", "Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+             "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee", "CC0 1.0 Universal",
+             "a " * 500 + long + " b" * 500, "a " * 500 + long[:1500]]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in licenses.find_licences(df).collect()} == {0: "lgpl", 1: "mpl", 2: "isc", 3: "cc0", 4: "", 5: ""}
+    own = licenses.find_licences(df, phrases={}, notices={long: "own"}).collect()
+    assert {r.doc_id: r.labels for r in own} == {i: "own" if i == 4 else "" for i in range(6)}
+
+
 def test_fingerprints_estimate_similarity(spark):
     words = [f"w{i}" for i in range(600)]
     df = spark.createDataFrame([(" ".join(words), " ".join(words[:500] + ["v"] * 100)), ("", None), ("a b", "a b")], "a string, b string")
