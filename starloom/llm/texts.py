@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,3 +74,27 @@ def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[p
         held = batch[last]
     if held is not None:
         yield held
+
+
+def from_each_text(documents: DataFrame, function: Callable[[bytes], tuple], columns: str,
+                   types: list[pa.DataType]) -> DataFrame:
+    """``doc_id`` and the values that ``function`` gives for each text's UTF-8 bytes.
+
+    ``columns`` declares the values for Spark and ``types`` for Arrow. A null text
+    counts as empty. Ids of any type, missing and repeated ones too, stay as they
+    are; other columns are not read.
+    """
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, 256):
+                part = batch.slice(first, 256)
+                values = zip(*(function(text or b"") for text in part.column(1).to_pylist()))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), *(pa.array(v, t) for v, t in zip(values, types))], names)
+
+    schema = f"doc_id {id_type}, {columns}"
+    rows = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
+    names = ["doc_id", *(c.split()[0] for c in columns.split(", "))]
+    return rows.mapInArrow(run, schema)
