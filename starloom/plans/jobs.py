@@ -29,7 +29,7 @@ from starloom.plans import marts
 from starloom.plans.staging import STAGING_MODELS
 from starloom.schemas import RAW_TABLES, RawTable, export_table
 from starloom.sources.csv_files import load_clean_csv, write_clean_csv
-from starloom.sources.landing import clean_lines, export_kinds, export_of, header_widths, render_fields
+from starloom.sources.landing import clean_lines, export_kinds, export_of, header_widths, in_export, render_fields
 from starloom.sources.tables import TableStore
 
 REPORT_SCHEMA = "table string, rows bigint"
@@ -43,8 +43,8 @@ class ExportHeaderError(ValueError):
 
 
 def export_lines(lines: DataFrame, export: str) -> DataFrame:
-    """The landing lines of one export (all files of its directory)."""
-    return lines.where(export_of("path") == export)
+    """The landing lines of one export (all files of its directory), leaving the others unread."""
+    return lines.where(in_export(export))
 
 
 def export_problems(lines: DataFrame, tables: list[RawTable]) -> dict[str, Exception]:

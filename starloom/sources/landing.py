@@ -20,6 +20,8 @@ broadcast after a size check.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,9 +33,11 @@ NULL_TOKENS = (
     "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-# Value shapes used to infer a column's type (outer spaces allowed for numbers).
-INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
-FLOAT_TEXT = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
+# Value shapes used to infer a column's type. Numbers may stand between spaces
+# (the pattern for white space matches exactly SPACES), which their canonical text drops.
+SPACES = " \t\n\v\f\r"
+INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*\z"
+FLOAT_TEXT = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 BOOLEAN_TEXT = ("true", "false")
 
 LINE_COLUMNS = "path string, line_no bigint, line string"
@@ -45,19 +49,29 @@ def export_of(path: Column | str) -> Column:
     return F.element_at(F.split(p, "/"), -2)
 
 
+def in_export(export: str) -> Column:
+    """Whether ``path`` lies in the export's folder.
+
+    The plain text search repeats the exact test in a form that the Parquet reader
+    can hold against a row group's paths, so other exports' row groups are not read.
+    """
+    return F.col("path").contains(f"/{export}/") & (export_of("path") == export)
+
+
 # --- reading files ---------------------------------------------------------------
 
 
-def read_landing_lines(spark: SparkSession, root: str) -> DataFrame:
+def read_landing_lines(spark: SparkSession, root: str, export: str | None = None) -> DataFrame:
     """Every line of every CSV file under ``root``, as (path, line_no, line).
 
+    With ``export`` only the files in that export's folder are listed and read.
     ``path`` is relative to the parent of ``root`` (so it starts with root's
     own name) and lines are numbered from 1 per file. A UTF-8 byte-order mark
     at the start of a file is not part of its first line (the line reader
     skips it).
     """
     text = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
-            .text(root)
+            .text(f"{root.rstrip('/')}/{export}" if export else root)
             .select(F.col("_metadata.file_path").alias("file"),
                     F.col("_metadata.file_block_start").alias("block"),
                     F.col("value").alias("line")))
@@ -205,7 +219,7 @@ def float_text(x: Column) -> Column:
     ``d.dddE<n>`` beyond. Exponent forms inside the plain range are expanded
     exactly through ``decimal(38,20)``; the others are re-spelt.
     """
-    java = F.trim(x).try_cast("double").cast("string")
+    java = F.btrim(x, F.lit(SPACES)).try_cast("double").cast("string")
     exp = F.substring_index(java, "E", -1).try_cast("int")
     expanded = F.regexp_replace(java.try_cast("decimal(38,20)").cast("string"), "0+$", "")
     plain = F.regexp_replace(expanded, r"\.$", ".0")
@@ -218,7 +232,7 @@ def float_text(x: Column) -> Column:
 
 def int_text(x: Column) -> Column:
     """Canonical integer text: ``01037`` -> ``1037``, ``+5`` -> ``5``."""
-    digits = F.regexp_replace(F.trim(x), r"^([+-]?)0*([0-9]+)$", "$1$2")
+    digits = F.regexp_replace(F.btrim(x, F.lit(SPACES)), r"^([+-]?)0*([0-9]+)$", "$1$2")
     return F.when(digits.rlike("^[+-]?0$"), "0").otherwise(F.regexp_replace(digits, r"^\+", ""))
 
 
@@ -226,15 +240,6 @@ def bool_text(x: Column) -> Column:
     return F.when(F.lower(x) == "true", "True").when(F.lower(x) == "false", "False")
 
 
-def render(x: Column, kind: Column) -> Column:
-    """A value in the canonical text of its column's kind; NULL stays NULL."""
-    return (F.when(x.isNull(), F.lit(None))
-            .when(kind == "int", int_text(x))
-            .when(kind == "float", float_text(x))
-            .when(kind == "bool", bool_text(x))
-            .otherwise(x))
-
-
 def export_kinds(cleaned: DataFrame) -> dict[str, list[str]]:
     """Inferred kind of every column, per export: {export: [kind by position]}.
 
@@ -259,18 +264,15 @@ def normalize_columns(cleaned: DataFrame, kinds: dict[str, list[str]] | None = N
 
     Input and output: (path, line_no, fields). Columns are judged per export
     (all files of one landing directory together). The kinds are decided
-    first, so each column gets one fixed, code-generated expression.
+    first, so each column gets one fixed expression; each export is a branch of
+    its own, whose code stays small enough to compile and whose scan skips the
+    others.
     """
     kinds = export_kinds(cleaned) if kinds is None else kinds
-    if not kinds:
-        return cleaned
-    export = export_of("path")
-    fields = None
-    for name, export_kind in kinds.items():
-        rendered = F.array(*render_fields(export_kind))
-        fields = (F.when(export == name, rendered) if fields is None
-                  else fields.when(export == name, rendered))
-    return cleaned.select("path", "line_no", fields.otherwise(F.col("fields")).alias("fields"))
+    exports = [cleaned.where(in_export(name))
+               .select("path", "line_no", F.array(*render_fields(export_kind)).alias("fields"))
+               for name, export_kind in kinds.items()]
+    return reduce(DataFrame.unionAll, exports) if exports else cleaned
 
 
 # --- reference SQL (DuckDB) over a ``landing_lines`` view -----------------------
@@ -311,8 +313,8 @@ CSV_INFER_NORMALIZE_SQL = f"""with cleaned as (
 ), rendered as (
   select c.path, c.line_no, c.pos,
          case when c.v is null then null
-              when k.kind = 'int' then cast(cast(trim(c.v) as decimal(38, 0)) as varchar)
-              when k.kind = 'float' then cast(cast(trim(c.v) as double) as varchar)
+              when k.kind = 'int' then cast(cast(trim(c.v, ' \t\n\v\f\r') as decimal(38, 0)) as varchar)
+              when k.kind = 'float' then cast(cast(trim(c.v, ' \t\n\v\f\r') as double) as varchar)
               when k.kind = 'bool' then case when lower(c.v) = 'true' then 'True' else 'False' end
               else c.v end as v
   from cells c join kinds k on c.export = k.export and c.pos = k.pos
