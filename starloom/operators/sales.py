@@ -11,11 +11,14 @@ operands are narrowed to ``decimal(37,9)`` first and the result is exact.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.customers import order_payment_totals
 from starloom.plans.staging import with_staging_sql
+from starloom.session import ensure_checkpoint_dir
 
 DECIMAL = "decimal(38,9)"
 
@@ -137,6 +140,68 @@ def category_sales(stg_orders: DataFrame, stg_order_items: DataFrame, stg_produc
                  F.sum("freight_value").cast(DECIMAL).alias("freight_total")))
 
 
+def sales_cube(stg_orders: DataFrame, stg_order_items: DataFrame, stg_customers: DataFrame,
+               stg_products: DataFrame, stg_translation: DataFrame) -> DataFrame:
+    """Item sales by purchase month, customer state and category, with every subtotal and the grand total.
+
+    ``by_month``, ``by_state`` and ``by_category`` tell which of the three a row is
+    broken down by, as NULL is also a value of each. ``orders`` is exact at every level.
+    Items are summed per order and category first, so the eightfold expansion of the
+    cube sees far fewer rows than there are items.
+    """
+    customers = stg_customers.select("customer_id", "customer_state")
+    orders = (stg_orders.select("order_id", "customer_id", F.trunc("order_purchase_timestamp", "month").alias("month"))
+              .join(customers, "customer_id", "left"))
+    products = english_categories(stg_products, stg_translation).select("product_id", "category_english")
+    per_order = (stg_order_items.join(products, "product_id", "left").groupBy("order_id", "category_english")
+                 .agg(F.count(F.lit(1)).alias("items"), F.sum("price").alias("price"), F.sum("freight_value").alias("freight"))
+                 .join(orders, "order_id"))
+    dimensions = {"by_month": "month", "by_state": "customer_state", "by_category": "category_english"}
+    return (per_order.cube(*dimensions.values())
+            .agg(*[(F.grouping(column) == 0).alias(flag) for flag, column in dimensions.items()],
+                 F.sum("items").alias("items"), F.countDistinct("order_id").alias("orders"),
+                 F.sum("price").cast(DECIMAL).alias("price_total"), F.sum("freight").cast(DECIMAL).alias("freight_total"))
+            .select(*dimensions, *dimensions.values(), "items", "orders", "price_total", "freight_total"))
+
+
+def item_payment_allocation(stg_orders: DataFrame, stg_order_items: DataFrame, stg_order_payments: DataFrame) -> DataFrame:
+    """Each item's share of what was paid for its order, by price plus freight.
+
+    Shares are exact before they are cut to whole cents; what then remains of the
+    payments goes to the item with the greatest weight (of equals the smallest
+    number), so an order's shares add up to exactly its payments. Items of an order
+    without any weight count alike. Amounts of a billion or more are an error.
+
+    The totals of orders are stored before they meet the items again, which lets
+    Spark divide an order with very many items among tasks.
+    """
+    ensure_checkpoint_dir(stg_orders.sparkSession)
+    exact = "decimal(18,9)"
+    items = (stg_order_items.join(stg_orders.select("order_id"), "order_id", "left_semi")
+             .select("order_id", "order_item_id", "product_id", "seller_id",
+                     exact_add(F.col("price"), F.col("freight_value")).cast(exact).alias("weight")))
+    paid = order_payment_totals(stg_order_payments).select("order_id", "payments_total")
+    orders = (items.groupBy("order_id")
+              .agg(F.sum("weight").alias("weights"), F.count(F.lit(1)).alias("n"), F.min("order_item_id").alias("first"),
+                   F.min(F.struct((-F.col("weight")).alias("w"), "order_item_id")).alias("greatest"))
+              .join(paid, "order_id", "left")
+              .select("order_id", (F.col("weights") == 0).alias("alike"), F.coalesce("payments_total", zero()).cast(exact).alias("paid"),
+                      F.when(F.col("weights") == 0, F.col("n")).otherwise(F.col("weights")).cast(exact).alias("weights"),
+                      F.when(F.col("weights") == 0, F.col("first")).otherwise(F.col("greatest.order_item_id")).alias("top"))
+              .checkpoint())
+    own = F.when(F.col("alike"), F.lit(1)).otherwise(F.col("weight")).cast(exact).alias("own")
+    cents = F.expr("(paid * own) div (weights * 0.01BD)")
+    shares = (items.join(orders, "order_id").select("*", own)
+              .select("order_id", "order_item_id", "product_id", "seller_id", "paid", "top",
+                      (cents.cast("decimal(18,0)") * F.lit(Decimal("0.01"))).cast(exact).alias("share")))
+    copy = F.row_number().over(Window.partitionBy("order_id", "order_item_id").orderBy("product_id", "seller_id"))
+    rest = (shares.groupBy("order_id", F.col("top").alias("order_item_id"))
+            .agg((F.first("paid") - F.sum("share")).cast(exact).alias("rest")).withColumn("copy", F.lit(1)).checkpoint())
+    return (shares.withColumn("copy", copy).join(rest, ["order_id", "order_item_id", "copy"], "left")
+            .select("order_id", "order_item_id", "product_id", "seller_id",
+                    (F.col("share") + F.coalesce("rest", zero().cast(exact))).cast(DECIMAL).alias("paid_value")))
+
+
 def freight_ratio_by_category(stg_orders: DataFrame, stg_order_items: DataFrame,
                               stg_products: DataFrame, stg_translation: DataFrame) -> DataFrame:
     """Per English category: item rows, freight over price, mean package weight."""
@@ -295,6 +360,40 @@ categorized as (
 _CATEGORY_TABLES = ("stg_orders", "stg_order_items", "stg_products",
                     "stg_product_category_name_translation")
 
+SALES_CUBE_SQL = with_staging_sql(f""", {_CATEGORIZED_SQL},
+placed as (
+  select cast(date_trunc('month', i.order_purchase_timestamp) as date) as month, c.customer_state, i.*
+  from categorized i join stg_orders o on i.order_id = o.order_id
+  left join stg_customers c on o.customer_id = c.customer_id
+)
+select grouping(month) = 0 as by_month, grouping(customer_state) = 0 as by_state,
+       grouping(category_english) = 0 as by_category, month, customer_state, category_english,
+       count(*) as items, count(distinct order_id) as orders,
+       cast(sum(price) as decimal(38, 9)) as price_total, cast(sum(freight_value) as decimal(38, 9)) as freight_total
+from placed group by cube (month, customer_state, category_english)""", "stg_customers", *_CATEGORY_TABLES)
+
+# Amounts as whole billionths, whose products fit in 128 bits.
+ITEM_PAYMENT_ALLOCATION_SQL = with_staging_sql(""", paid as (
+  select order_id, cast(sum(payment_value) * 1000000000 as hugeint) as paid
+  from (select distinct * from stg_order_payments) group by order_id
+), weighed as (
+  select i.order_id, i.order_item_id, i.product_id, i.seller_id, coalesce(p.paid, 0) as paid,
+         cast((i.price + i.freight_value) * 1000000000 as hugeint) as weight
+  from stg_order_items i join stg_orders o on i.order_id = o.order_id left join paid p on i.order_id = p.order_id
+), relative as (
+  select *, case when sum(weight) over w = 0 then 1 else weight end as own,
+         case when sum(weight) over w = 0 then count(*) over w else sum(weight) over w end as weights
+  from weighed window w as (partition by order_id)
+), cut as (
+  select *, cast(paid * own as hugeint) // cast(weights * 10000000 as hugeint) * 10000000 as share from relative
+), ranked as (
+  select *, paid - sum(share) over (partition by order_id) as rest,
+         row_number() over (partition by order_id order by own desc, order_item_id) as place from cut
+)
+select order_id, order_item_id, product_id, seller_id,
+       cast(cast(share + case when place = 1 then rest else 0 end as decimal(29, 0)) * 0.000000001 as decimal(38, 9)) as paid_value
+from ranked""", "stg_orders", "stg_order_items", "stg_order_payments")
+
 CATEGORY_SALES_SQL = with_staging_sql(f""", {_CATEGORIZED_SQL}
 select category_english, count(*) as items, count(distinct order_id) as orders,
        cast(sum(price) as decimal(38, 9)) as price_total,

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators import approx, customers, delivery, geo, graph, leads, models, quality, sales
+from starloom.operators import approx, baskets, customers, delivery, geo, graph, leads, models, quality, sales
 from starloom.plans import jobs, marts
 from starloom.schemas import RAW_TABLES, export_table
 from starloom.session import configure, new_work_folder
-from starloom.sources import csv_files, landing
+from starloom.sources import csv_files, landing, records
 from starloom.sources.parquet import MarketplaceTables, read_table
 from starloom.sources.tables import TableStore
 
@@ -143,6 +143,20 @@ def csv_load_schema(spark: SparkSession, folder: str) -> DataFrame:
     return csv_files.load_clean_csv(spark, clean_folder, table)
 
 
+def load_valid_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of the landing files that are valid quoted CSV throughout, loaded without the cleaner."""
+    store = TableStore(spark, f"{new_work_folder(spark, 'valid-files')}/tables")
+    records.load_valid_files(store, landing_lines(spark, folder))
+    return store.read("landing_records")
+
+
+def recover_quoted_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing reviews with their quoted commas and line breaks intact."""
+    store = TableStore(spark, f"{new_work_folder(spark, 'reviews')}/tables")
+    records.recover_reviews(store, landing_lines(spark, folder))
+    return store.read("recovered_reviews")
+
+
 def _ingest_one(spark: SparkSession, folder: str, export: str) -> DataFrame:
     work = new_work_folder(spark, "ingest")
     store = TableStore(spark, f"{work}/tables")
@@ -306,6 +320,28 @@ def installment_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return sales.installment_distribution(MarketplaceTables(spark, folder).staged("stg_order_payments"))
 
 
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Item sales with every subtotal, stored as a table for dashboards."""
+    t = MarketplaceTables(spark, folder)
+    store = TableStore(spark, f"{new_work_folder(spark, 'dashboard')}/tables")
+    store.replace("sales_cube", sales.sales_cube(
+        t.staged("stg_orders"), t.staged("stg_order_items"), t.staged("stg_customers"), t.staged("stg_products"),
+        t.staged("stg_product_category_name_translation")))
+    return store.read("sales_cube")
+
+
+def item_payment_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    t = MarketplaceTables(spark, folder)
+    return sales.item_payment_allocation(t.staged("stg_orders"), t.staged("stg_order_items"),
+                                         t.staged("stg_order_payments"))
+
+
+def product_pairs_min_support(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products bought together in at least two orders."""
+    t = MarketplaceTables(spark, folder)
+    return baskets.product_pairs_min_support(t.staged("stg_orders"), t.staged("stg_order_items"), min_orders=2)
+
+
 def seller_monthly_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     t = MarketplaceTables(spark, folder)
     return sales.seller_monthly_scorecard(t.staged("stg_orders"), t.staged("stg_order_items"),

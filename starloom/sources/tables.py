@@ -31,7 +31,7 @@ class TableStore:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
-    def _exists(self, path: str) -> bool:
+    def folder_exists(self, path: str) -> bool:
         fs, p = self._fs(path)
         return bool(fs.exists(p))
 

@@ -6,7 +6,7 @@ import pytest
 from oracle import assert_matches_sql
 
 from starloom import queries
-from starloom.operators import customers, delivery, geo, leads, quality, sales
+from starloom.operators import baskets, customers, delivery, geo, leads, quality, sales
 from starloom.sources import landing
 
 REFERENCE_SQL = {
@@ -30,6 +30,9 @@ REFERENCE_SQL = {
     "seller_sales_summary": sales.SELLER_SALES_SUMMARY_SQL,
     "top_sellers_by_revenue": sales.TOP_SELLERS_BY_REVENUE_SQL,
     "category_sales": sales.CATEGORY_SALES_SQL,
+    "sales_cube": sales.SALES_CUBE_SQL,
+    "item_payment_allocation": sales.ITEM_PAYMENT_ALLOCATION_SQL,
+    "product_pairs_min_support": baskets.PRODUCT_PAIRS_MIN_SUPPORT_SQL,
     "freight_ratio_by_category": sales.FREIGHT_RATIO_BY_CATEGORY_SQL,
     "payment_type_mix": sales.PAYMENT_TYPE_MIX_SQL,
     "installment_distribution": sales.INSTALLMENT_DISTRIBUTION_SQL,
