@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.folding import folded
 from starloom.plans.staging import with_staging_sql
 
 DAY = 86400.0
@@ -86,6 +87,23 @@ def review_response_time(stg_order_reviews: DataFrame) -> DataFrame:
                     .alias("response_hours")))
 
 
+def review_word_scores(stg_order_reviews: DataFrame) -> DataFrame:
+    """For every word of review messages, how often the review's score is 1 or 2.
+
+    Words are unbroken runs of letters of any script, without accents and in lower
+    case, and count once per review; exact repeats of a review count once. ``lift``
+    compares the word's share of low scores with that of all these reviews.
+    """
+    reviews = stg_order_reviews.where(F.col("review_score").isin(*"12345") & F.col("review_comment_message").isNotNull()).distinct()
+    reviews = reviews.select(F.col("review_score").isin("1", "2").cast("int").alias("low"), "review_comment_message")
+    low_share = F.nullif(reviews.select(F.avg("low")).scalar(), F.lit(0.0))
+    words = F.array_distinct(F.regexp_extract_all(folded("review_comment_message"), F.lit(r"\p{L}+"), F.lit(0)))
+    return (reviews.select("low", F.explode(words).alias("word")).groupBy("word")
+            .agg(F.count(F.lit(1)).alias("reviews"), F.sum("low").alias("low_reviews"))
+            .select("*", (F.col("low_reviews") / F.col("reviews")).alias("low_share"))
+            .select("*", (F.col("low_share") / low_share).alias("lift")))
+
+
 def order_status_daily(stg_orders: DataFrame) -> DataFrame:
     """Orders per UTC purchase date and status."""
     return (stg_orders.groupBy(F.to_date("order_purchase_timestamp").alias("purchase_date"),

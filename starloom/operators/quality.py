@@ -25,6 +25,7 @@ from starloom.functions.conversions import (
     parse_timestamp_safe_sql,
 )
 from starloom.plans.staging import ORDER_TIMESTAMPS, PRODUCT_MEASURES, with_staging_sql
+from starloom.schemas import RAW_TABLES
 
 
 def check_unique(df: DataFrame, column: str) -> DataFrame:
@@ -133,6 +134,26 @@ def duplicate_row_report(raw_tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [duplicate_rows(t, df) for t, df in raw_tables.items()])
 
 
+def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per column of the all-string ``tables``: rows, NULLs, distinct values, range and longest text.
+
+    All columns are profiled in one pass over each table: every task first reduces its
+    cells to the distinct values of each column, so a value that fills a column
+    travels once per task. A table without rows is listed with zeros.
+    """
+    cells = [df.select(F.explode(F.array(*[F.struct(F.lit(table).alias("table"), F.lit(c).alias("column"), F.col(c).alias("value"))
+                                           for c in df.columns])).alias("cell")).select("cell.*")
+             for table, df in tables.items()]
+    values = reduce(DataFrame.unionByName, cells).groupBy("table", "column", "value").agg(F.count(F.lit(1)).alias("n"))
+    found = values.groupBy("table", "column").agg(
+        F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+        F.count("value").alias("distinct_values"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+        F.max(F.length("value")).cast("bigint").alias("max_length"))
+    names = [(table, c) for table, df in tables.items() for c in df.columns]
+    listed = found.sparkSession.createDataFrame(names, "table string, column string")
+    return listed.join(found, ["table", "column"], "left").na.fill(0, ["rows", "nulls", "distinct_values"])
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------------
 
 CHECK_UNIQUE_REVIEW_ID_SQL = with_staging_sql("""
@@ -170,3 +191,8 @@ DUPLICATE_ROW_REPORT_SQL = "\nunion all\n".join(
     f"select '{t}' as \"table\", count(*) as rows, (select count(*) from (select distinct * from {t})) "
     f"as distinct_rows, count(*) - (select count(*) from (select distinct * from {t})) as duplicate_rows "
     f"from {t}" for t in RAW_TABLE_NAMES)
+
+PROFILE_RAW_TABLES_SQL = "\nunion all\n".join(
+    f"""select '{t.name}' as "table", '{c}' as "column", count(*) as rows, count(*) - count({c}) as nulls,
+       count(distinct {c}) as distinct_values, min({c}) as min_value, max({c}) as max_value,
+       max(length({c})) as max_length from {t.name}""" for t in RAW_TABLES for c in t.columns)

@@ -123,7 +123,8 @@ def english_categories(stg_products: DataFrame, stg_translation: DataFrame) -> D
             .select("product_id", "category_english", "product_weight_g"))
 
 
-def _categorized_items(stg_orders, stg_order_items, stg_products, stg_translation) -> DataFrame:
+def categorized_items(stg_orders, stg_order_items, stg_products, stg_translation) -> DataFrame:
+    """Items of known orders with their English category, NULL if they have none."""
     products = english_categories(stg_products, stg_translation)
     return (items_of_orders(stg_orders, stg_order_items)
             .join(products, "product_id", "left"))
@@ -132,7 +133,7 @@ def _categorized_items(stg_orders, stg_order_items, stg_products, stg_translatio
 def category_sales(stg_orders: DataFrame, stg_order_items: DataFrame, stg_products: DataFrame,
                    stg_translation: DataFrame) -> DataFrame:
     """Per English category (NULL a group): item rows, orders, price and freight totals."""
-    return (_categorized_items(stg_orders, stg_order_items, stg_products, stg_translation)
+    return (categorized_items(stg_orders, stg_order_items, stg_products, stg_translation)
             .groupBy("category_english")
             .agg(F.count(F.lit(1)).alias("items"),
                  F.countDistinct("order_id").alias("orders"),
@@ -205,7 +206,7 @@ def item_payment_allocation(stg_orders: DataFrame, stg_order_items: DataFrame, s
 def freight_ratio_by_category(stg_orders: DataFrame, stg_order_items: DataFrame,
                               stg_products: DataFrame, stg_translation: DataFrame) -> DataFrame:
     """Per English category: item rows, freight over price, mean package weight."""
-    agg = (_categorized_items(stg_orders, stg_order_items, stg_products, stg_translation)
+    agg = (categorized_items(stg_orders, stg_order_items, stg_products, stg_translation)
            .groupBy("category_english")
            .agg(F.count(F.lit(1)).alias("items"),
                 F.sum("freight_value").alias("freight"),

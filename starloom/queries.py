@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators import approx, baskets, customers, delivery, geo, graph, leads, models, quality, sales
+from starloom.operators import (approx, baskets, customers, delivery, forecast, geo, graph, leads, models, names,
+                                quality, sales)
 from starloom.plans import jobs, marts
 from starloom.schemas import RAW_TABLES, export_table
 from starloom.session import configure, new_work_folder
@@ -235,6 +236,10 @@ def review_text_quality(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.review_text_quality(MarketplaceTables(spark, folder).staged("stg_order_reviews"))
 
 
+def review_word_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.review_word_scores(MarketplaceTables(spark, folder).staged("stg_order_reviews"))
+
+
 def order_status_daily(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.order_status_daily(MarketplaceTables(spark, folder).staged("stg_orders"))
 
@@ -305,6 +310,12 @@ def category_sales(spark: SparkSession, folder: str) -> DataFrame:
                                 t.staged("stg_product_category_name_translation"))
 
 
+def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    t = MarketplaceTables(spark, folder)
+    return forecast.category_demand_forecast(t.staged("stg_orders"), t.staged("stg_order_items"), t.staged("stg_products"),
+                                             t.staged("stg_product_category_name_translation"))
+
+
 def freight_ratio_by_category(spark: SparkSession, folder: str) -> DataFrame:
     t = MarketplaceTables(spark, folder)
     return sales.freight_ratio_by_category(t.staged("stg_orders"), t.staged("stg_order_items"),
@@ -360,6 +371,11 @@ def zip_centroids(spark: SparkSession, folder: str) -> DataFrame:
     return geo.zip_centroids(MarketplaceTables(spark, folder).staged("stg_geolocation"))
 
 
+def standard_city_names(spark: SparkSession, folder: str) -> DataFrame:
+    t = MarketplaceTables(spark, folder)
+    return names.standard_city_names(t.staged("stg_customers"), t.staged("stg_sellers"), t.staged("stg_geolocation"))
+
+
 def geolocation_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return geo.geolocation_dedup(MarketplaceTables(spark, folder).staged("stg_geolocation"))
 
@@ -417,6 +433,11 @@ def orphan_key_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.orphan_key_report(_raw_tables(spark, folder, sorted(names)))
 
 
+def profile_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Every column of the eleven raw tables with its rows, NULLs, distinct values and range."""
+    return quality.profile_columns(_raw_tables(spark, folder, [t.name for t in RAW_TABLES]))
+
+
 def duplicate_row_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_row_report(_raw_tables(spark, folder, quality.RAW_TABLE_NAMES))
 

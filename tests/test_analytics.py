@@ -48,6 +48,7 @@ REFERENCE_SQL = {
     "check_not_null": quality.CHECK_NOT_NULL_ORDER_APPROVED_AT_SQL,
     "conversion_error_report": quality.CONVERSION_ERROR_REPORT_SQL,
     "orphan_key_report": quality.ORPHAN_KEY_REPORT_SQL,
+    "profile_raw_tables": quality.PROFILE_RAW_TABLES_SQL,
     "duplicate_row_report": quality.DUPLICATE_ROW_REPORT_SQL,
 }
 
