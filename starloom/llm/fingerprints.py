@@ -81,19 +81,24 @@ def with_edited_texts(documents: DataFrame) -> DataFrame:
     """Every text, and an edited copy whose last quarter comes from the start of the next document.
 
     Documents follow each other by id, then by a hash of the text, and the first
-    follows the last. Gives ``place``, ``following`` (the next one's place),
-    ``doc_id``, ``text`` and ``edited``.
+    follows the last; rows with equal ids and texts are one document, whose result
+    they share. Gives ``place``, ``following`` (the next one's place), ``doc_id``,
+    ``text`` and ``edited``. A null text counts as empty.
     """
     texts = keyed_texts(documents).withColumn("text", F.coalesce("text", F.lit("")))
-    order = ranked_within(texts.select(*KEY, F.length("text").alias("size"), F.lit(0).alias("all")), "all", KEY)
-    order = stored(order.select(*KEY, "size", F.col("rank").alias("place")), "fingerprint-order")
+    sizes = texts.select(*KEY, F.length("text").alias("size"), F.lit(0).alias("all")).distinct()
+    order = stored(ranked_within(sizes, "all", KEY).select(*KEY, "size", F.col("rank").alias("place")), "fingerprint-order")
     order = order.withColumn("following", F.col("place") % F.lit(order.count() or 1) + 1)
-    wanted = order.select(F.col("following").alias("place"), F.col("place").alias("for"), F.floor(F.col("size") / 4).cast("int").alias("want"))
-    plan = order.join(wanted, "place")
-    placed = texts.dropDuplicates(KEY).join(plan, KEY)
-    starts = placed.select(F.col("for").alias("place"), F.substring("text", F.lit(1), F.col("want")).alias("start"))
+    # Whole texts are dealt out once, by key; only borrowed beginnings travel on, to the key of the document that gets them.
+    borrowers = order.select(F.col("following").alias("place"), F.struct(*KEY).alias("to"),
+                             F.floor(F.col("size") / 4).cast("int").alias("want"))
+    plan = stored(order.join(borrowers, "place"), "fingerprint-plan")
+    placed = texts.join(plan.select(*KEY, "size", "place", "following"), KEY)
+    starts = (texts.join(plan.select(*KEY, "want", "to"), KEY)
+              .select("to.*", F.substring("text", F.lit(1), F.col("want")).alias("start"))
+              .groupBy(*KEY).agg(F.first("start").alias("start")))
     kept = F.substring("text", F.lit(1), (F.col("size") - F.floor(F.col("size") / 4)).cast("int"))
-    return placed.join(starts, "place").select("place", "following", "doc_id", "text", F.concat(kept, "start").alias("edited"))
+    return placed.join(starts, KEY).select("place", "following", "doc_id", "text", F.concat(kept, "start").alias("edited"))
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,7 +107,7 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     rows = rows.select("*", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
     rows = with_fingerprint(with_fingerprint(rows, "text", "own").drop("text"), "edited", "other").drop("edited")
     rows = stored(rows, "fingerprints")
-    successors = rows.select(F.col("place").alias("following"), F.col("own").alias("next"))
+    successors = rows.groupBy(F.col("place").alias("following")).agg(F.first("own").alias("next"))
     return rows.join(successors, "following").select(
         F.when(F.col("doc_id") != NO_ID, F.col("doc_id")).alias("doc_id"), "n_chars", "edited_sha256",
         packed("own").alias("fingerprint"), packed("other").alias("edited_fingerprint"),

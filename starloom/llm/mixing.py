@@ -138,7 +138,9 @@ def mix_plan(documents: DataFrame) -> DataFrame:
               .withColumn("start", F.col("cell_start") + F.col("before")))
     length, end = F.col("block_words"), F.col("start") + F.col("size")
     covered = F.when(F.col("size") > 0, F.sequence(F.floor(F.col("start") / length), F.floor((end - 1) / length)))
-    pieces = placed.withColumn("block", F.explode_outer(covered)).join(_taken_blocks(sources), ["source_no", "block"], "left")
+    # The table of taken blocks grows with the text, though Spark sizes it by its few sources.
+    taken = _taken_blocks(sources).hint("merge")
+    pieces = placed.withColumn("block", F.explode_outer(covered)).join(taken, ["source_no", "block"], "left")
     begin = F.greatest("start", F.col("block") * length)
     part = F.when(F.col("times") > 0, F.struct(
         (begin - F.col("start")).alias("start"), (F.least(end, (F.col("block") + 1) * length) - begin).alias("words"), "times"))

@@ -14,10 +14,12 @@ a task, and a recomputed task packs alike.
 
 from __future__ import annotations
 
+import functools
 import os
-import re
+import struct
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -25,14 +27,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.texts import slices
+from starloom.llm.texts import in_small_batches, slices
 from starloom.sources.parquet import read_table
 
 SEQUENCE = 4096      # tokens of a training sequence
 OPEN = 4096          # sequences a task keeps open
 END_ID = 1           # closes every document
-CACHED = 300_000     # words whose ids a task remembers
-_BREAKS = re.compile(r"[ \t\r\n]+")
+CACHED = 300_000     # words whose ids a worker remembers
 
 
 class WordTokenizer:
@@ -49,15 +50,22 @@ class WordTokenizer:
         self.tokenizer, self.known = Tokenizer.from_str(definition), {}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        split = [_BREAKS.split(t) for t in texts]
+        split = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
         if len(self.known) > CACHED:
             self.known = {}
-        new = list({w for words in split for w in words if w not in self.known})
+        new = list(set(chain.from_iterable(split)).difference(self.known))
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+            ids = found.ids
+            self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
+@functools.lru_cache(maxsize=1)
+def worker_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this Python worker, which keeps the words of earlier tasks."""
+    return WordTokenizer(definition)
+
+
 def tokenized_pieces(documents: DataFrame, definition: str, length: int = SEQUENCE, keep_ids: bool = False) -> DataFrame:
     """One row per piece: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``.
 
@@ -68,7 +76,7 @@ def tokenized_pieces(documents: DataFrame, definition: str, length: int = SEQUEN
     width = 4 * length
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, end = WordTokenizer(definition), np.array([END_ID], "<u4").tobytes()
+        encode, end = worker_tokenizer(definition), np.array([END_ID], "<u4").tobytes()
         for batch in slices(batches):
             rows = []
             encoded = encode([t if isinstance(t, str) else "" for t in batch["text"]])
@@ -82,7 +90,7 @@ def tokenized_pieces(documents: DataFrame, definition: str, length: int = SEQUEN
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
     columns = [c.split()[0] for c in schema.split(", ")]
-    return documents.select("doc_id", "text").mapInPandas(cut, schema)
+    return in_small_batches(documents).select("doc_id", "text").mapInPandas(cut, schema)
 
 
 class OpenSequences:

@@ -82,14 +82,14 @@ def _find_anchors(only_cores: bool):
                         continue
                     start, end = _span_bounds(at, hasher.size)
                     span = hasher.spans(start, end) + (at - start).astype(np.uint64)
-                    found.append((core, span, at, np.full(len(at), row), np.full(len(at), hasher.size)))
+                    found.append((core, span, at, np.full(len(at), row), end - at))
             if found:
                 core, *more = (np.concatenate(x) for x in zip(*found))
                 out = {"core": core.view(np.int64)}
                 if more:
-                    span, at, row, size = more
+                    span, at, row, reach = more
                     out |= {"doc_id": batch["doc_id"].to_numpy()[row], "salt": batch["salt"].to_numpy()[row],
-                            "at": at, "size": size, "span": span.view(np.int64)}
+                            "at": at, "reach": reach, "span": span.view(np.int64)}
                 yield pd.DataFrame(out)
     return find
 
@@ -149,14 +149,14 @@ def repeated_ranges(texts: DataFrame, hot_spans: int = HOT_SPANS) -> DataFrame:
     cores = (texts.mapInPandas(_find_anchors(True), "core long")
              .groupBy("core").count().where("count > 1").select("core"))
     anchors = texts.mapInPandas(_find_anchors(False),
-                                "doc_id long, salt long, at int, size int, core long, span long")
+                                "doc_id long, salt long, at int, reach short, core long, span long")
     alive = stored(anchors.join(cores, "core", "left_semi"), "repeat-anchors")
     spans = alive.groupBy("core", "span").agg(F.count(F.lit(1)).alias("n"),
                                               F.min(F.struct("doc_id", "salt", "at")).alias("one"))
     spans = stored(spans, "repeat-spans")
     whole = (alive.join(spans.where("n > 1").select("core", "span"), ["core", "span"], "left_semi")
              .select(*KEY, F.greatest(F.col("at") - (SPREAD - 1), F.lit(0)).alias("start"),
-                     F.least(F.col("at") + LENGTH, "size").alias("end")))
+                     (F.col("at") + F.col("reach")).alias("end")))
     mixed = (spans.groupBy("core").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least"))
              .where("kinds > 1 and least = 1"))
     opens = spans.join(mixed, "core").select("core", "kinds", "one.*")

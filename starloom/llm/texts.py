@@ -25,11 +25,22 @@ def text_key(column: str = "text") -> Column:
     return F.xxhash64(column)
 
 
+def in_small_batches(documents: DataFrame) -> DataFrame:
+    """``documents`` unchanged, whose rows now reach Python a thousand at a time.
+
+    Spark sends ten times as many by default, which for long texts fills the memory
+    of both processes.
+    """
+    documents.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return documents
+
+
 def keyed_texts(documents: DataFrame) -> DataFrame:
     """``doc_id``, a hash of the text that tells rows with equal ids apart, and the text.
 
     Rows without an id share one stand-in id; the hash keeps them apart.
     """
+    documents = in_small_batches(documents)
     return documents.select(id_key().alias("doc_id"), text_key().alias("salt"), "text")
 
 

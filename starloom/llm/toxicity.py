@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.texts import slices
+from starloom.llm.texts import in_small_batches, slices
 from starloom.sources.parquet import read_table
 
 TRAINING_TEXTS = 6_000
@@ -207,7 +207,7 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
         for texts in batches:
             yield pd.Series(np.concatenate([scorer(texts[i:i + 256]) for i in range(0, len(texts), 256)] or [np.empty(0)]))
 
-    return documents.withColumn("toxicity", F.pandas_udf(score, "double")("text"))
+    return in_small_batches(documents).withColumn("toxicity", F.pandas_udf(score, "double")("text"))
 
 
 def held_out(column: str = "doc_id") -> Column:

@@ -233,3 +233,25 @@ def test_disguised_insults_are_found_though_training_had_only_plain_ones(spark):
     for disguise in disguises:
         assert (score([text(disguise(a), disguise(b)) for a in rude for b in rude]) >= 0.5).all()
     assert (score([text() for _ in range(50)] + [text("a b c d e f g"), text("x".join("loventa"))]) < 0.5).all()
+
+
+def test_edited_texts_end_with_the_start_of_the_next_document(documents):
+    rows = [(i, t or "") for i, t in _rows(documents)]
+    order = [r.doc_id for r in fingerprints.with_edited_texts(documents).select("doc_id", "place").distinct().orderBy("place").collect()]
+    assert order == sorted(order)
+    known = [i for i, _ in dict.fromkeys(rows) if i is not None]
+    following = dict(zip(sorted(known), sorted(known)[1:]))  # the last one is followed by rows without an id
+    texts = dict(rows)
+    expected = Counter()
+    for doc_id, text in rows:
+        if doc_id in following:
+            borrowed = len(text) // 4
+            expected[doc_id, text[:len(text) - borrowed] + texts[following[doc_id]][:borrowed]] += 1
+    found = Counter((r.doc_id, r.edited) for r in fingerprints.with_edited_texts(documents).collect() if r.doc_id in following)
+    assert found == expected and len(found) > 60
+
+
+def test_a_mix_of_many_blocks_is_joined_by_sorting(spark):
+    texts = spark.range(50).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), F.lit(200)).alias("text"), F.lit("a").alias("source"))
+    plan = mixing.mix_plan(texts)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [source_no" in plan
