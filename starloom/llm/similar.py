@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.hashing import mix64
@@ -162,6 +162,12 @@ def _compare(percent: int):
     return compare
 
 
+def _least_key(column: Column) -> Column:
+    """The smallest of a group's keys, given as structs; keys without an id come last."""
+    least = F.min(F.struct((column["doc_id"] == NO_ID).alias("missing"), column.alias("key")))
+    return least["key"]
+
+
 def similar_sets(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (``a``, ``b``) between similar, different sets; enough to connect their components."""
     often = (texts.mapInPandas(_cut(words, percent, False), "part long")
@@ -188,16 +194,16 @@ def components(documents: DataFrame, words: int = 3, percent: int = 90) -> DataF
 
     Two rows are linked when their sets of ``words``-word shingles have a Jaccard
     similarity of at least ``percent`` hundredths. ``component`` is the smallest
-    (``doc_id``, ``salt``) that links reach. A text without words, or none at
+    (``doc_id``, ``salt``) that links reach, rows without an id coming last. A text without words, or none at
     all, is linked with nothing. Keys are those of ``texts.keyed_texts``.
     """
     texts = keyed_texts(documents)
     sets = stored(texts.mapInPandas(_describe(words), "doc_id long, salt long, n_shingles long, set_id long"), "similar-sets")
     full = sets.where("n_shingles > 0")
     named = connected_components(similar_sets(texts, full, words, percent)).withColumnRenamed("node", "set_id")
-    least = full.groupBy("set_id").agg(F.min(F.struct(*KEY)).alias("one"))
+    least = full.groupBy("set_id").agg(_least_key(F.struct(*KEY)).alias("one"))
     grouped = least.join(named, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    first = grouped.groupBy("component").agg(F.min("one").alias("first"))
+    first = grouped.groupBy("component").agg(_least_key(F.col("one")).alias("first"))
     of_set = grouped.join(first, "component").select("set_id", "first")
     own = F.struct(*KEY)
     found = sets.join(of_set, "set_id", "left").select(

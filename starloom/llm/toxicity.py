@@ -67,7 +67,7 @@ class WordKernel:
         self.table = np.concatenate([self._counts(landmarks[i:i + self.rows]) for i in range(0, len(landmarks), self.rows)]).T
         self.table = self.table / self._lengths(landmarks)
         between = f"[^ ]{{0,{GAP}}}?"
-        self.spellings = [(i, re.compile(between.join(w))) for i, w in enumerate(landmarks) if len(w) >= SPELLED]
+        self.spellings = [(i, re.compile(f"(?<![^ ]){between.join(w)}(?![^ ])")) for i, w in enumerate(landmarks) if len(w) >= SPELLED]
 
     @staticmethod
     def _codes(words: list[str]) -> np.ndarray:

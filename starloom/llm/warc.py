@@ -87,15 +87,15 @@ def write_warc(pages: DataFrame, path: str) -> None:
     members.select(F.col("member").cast("string").alias("value")).write.option("lineSep", END).text(path)
 
 
-def _decode(data: bytes) -> tuple[bytes, bool]:
-    """What ``data`` unpacks to, and whether its last member is whole."""
+def _decode(data: bytes) -> tuple[bytes, bool | None]:
+    """What ``data`` unpacks to, and whether its last member is whole; None if no more bytes could complete it."""
     out = []
     while data:
         unpack = zlib.decompressobj(31)
         try:
             out.append(unpack.decompress(data))
         except zlib.error:
-            return b"".join(out), False
+            return b"".join(out), None
         if not unpack.eof:
             return b"".join(out), False
         data = unpack.unused_data
@@ -124,12 +124,43 @@ def _parse(record: bytes) -> tuple:
             int(length[1]) if length else len(payload), _number(fields.get("WARC-Refers-To")), None if kind == "revisit" else payload)
 
 
+class _Members:
+    """Puts pieces together to records. A member that breaks off costs no other one."""
+
+    def __init__(self):
+        self.pieces: list[bytes] = []  # of a member that has begun
+
+    def add(self, piece: bytes) -> list[bytes]:
+        """The records that this piece completes."""
+        if not self.pieces and not _starts_record(piece):
+            return []
+        self.pieces.append(piece)
+        record, whole = _decode(b"".join(self.pieces))
+        if whole is None:
+            return self.give_up()
+        if whole:
+            self.pieces = []
+        return [record] if whole else []
+
+    def give_up(self) -> list[bytes]:
+        """Leave out the member that has begun; another may have begun in its later pieces."""
+        later, self.pieces = self.pieces[1:], []
+        return [record for piece in later for record in self.add(piece)]
+
+    def end(self) -> list[bytes]:
+        """Records in what is left when no more pieces come."""
+        found = []
+        while self.pieces:
+            found += self.give_up()
+        return found
+
+
 class _Range:
-    """Puts the pieces of one byte range together to the records that start there."""
+    """Reads the records that start in one byte range and passes on what crosses its borders."""
 
     def __init__(self, path: str, block: int):
         self.path, self.block, self.parts = path, block, 0
-        self.held: bytes | None = None
+        self.members, self.begun = _Members(), False
 
     def rest(self, data: bytes) -> tuple:
         """A row for bytes that belong to a member across the range's border."""
@@ -137,17 +168,13 @@ class _Range:
         return (self.path, self.block, self.parts, *[None] * 7, data)
 
     def add(self, piece: bytes) -> list[tuple]:
-        if self.held is None and not _starts_record(MAGIC + piece):
+        if not self.begun and not _starts_record(MAGIC + piece):
             return [] if _decode(MAGIC + piece) == (b"", True) else [self.rest(MAGIC + piece)]
-        self.held = (self.held or b"") + MAGIC + piece
-        record, whole = _decode(self.held)
-        if not whole:
-            return []
-        self.held = None
-        return [(self.path, self.block, 0, *_parse(record), None)]
+        self.begun = True
+        return [(self.path, self.block, 0, *_parse(record), None) for record in self.members.add(MAGIC + piece)]
 
     def close(self) -> list[tuple]:
-        return [self.rest(self.held)] if self.held else []
+        return [self.rest(piece) for piece in self.members.pieces]
 
 
 _COLUMNS = [c.split()[0] for c in f"{_PLACE}, {_FIELDS}, rest binary".split(", ")]
@@ -176,17 +203,20 @@ def _read_ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _join_rests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Records from what ranges left over; rows arrive sorted by file and place."""
-    held, path = b"", None
+    members, path = _Members(), None
+
+    def rows(records: list[bytes]) -> list[tuple]:
+        return [(path, 0, 0, *_parse(record), None) for record in records if record.startswith(b"WARC/")]
+
     for batch in batches:
         out = []
         for row in batch.itertuples():
-            held = (held if row.path == path and not _starts_record(row.rest) else b"") + row.rest
-            path = row.path
-            record, whole = _decode(held)
-            if whole and record.startswith(b"WARC/"):
-                out.append((path, row.block, 0, *_parse(record), None))
-                held = b""
+            if row.path != path:
+                out += rows(members.end())
+                path = row.path
+            out += rows(members.add(row.rest))
         yield _frame(out)
+    yield _frame(rows(members.end()))
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 import tempfile
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -235,6 +236,43 @@ def test_disguised_insults_are_found_though_training_had_only_plain_ones(spark):
     assert (score([text() for _ in range(50)] + [text("a b c d e f g"), text("x".join("loventa"))]) < 0.5).all()
 
 
+def test_ordinary_words_that_hold_the_letters_of_an_insult_are_harmless(spark):
+    rows = [(f"the report is {w} and clear today", 0) for w in ("calm", "short", "plain", "kind")] * 30
+    rows += [(f"you are an {w} and clear today", 1) for w in ("idiot", "idiot")] * 20
+    score = toxicity.train(spark.createDataFrame(rows, "text string, toxic int")).scorer()
+    harmless, rude, disguised = score(["the report is idiomatic and clear today", "you are an idiot and clear today",
+                                       "you are an ixdxixoxt and clear today"])
+    assert harmless < 0.5 <= min(rude, disguised)
+
+
+def test_a_component_with_a_row_without_id_is_named_by_its_smallest_id(spark):
+    text = " ".join(map(str, range(50)))
+    found = similar.components(spark.createDataFrame([(None, text), (7, text), (5, text + " x")], "doc_id long, text string"))
+    assert {r.component.doc_id for r in found.collect()} == {5}
+
+
+@pytest.mark.parametrize("split", [300, 2_000, 1 << 20])
+def test_a_damaged_record_costs_no_other_one(spark, split):
+    rng = random.Random(4)
+    pages = [(i, f"http://x/{i}", "".join(rng.choices("abcdefgh <>", k=900))) for i in range(8)]
+    folder = tempfile.mkdtemp(prefix="starloom-warc-")
+    warc.write_warc(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), folder + "/whole")
+    name = next(p for p in Path(folder, "whole").iterdir() if p.name.startswith("part-"))
+    data = name.read_bytes()
+    starts = [m.start() for m in re.finditer(re.escape(warc.MAGIC), data) if warc._starts_record(data[m.start():])]
+    assert len(starts) == 8
+    cut = (starts[1] + starts[2]) // 2  # the second record loses its second half
+    Path(folder, "cut").mkdir()
+    Path(folder, "cut", name.name).write_bytes(data[:cut] + data[starts[2]:])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    try:
+        found = sorted(r.page_id for r in warc.read_warc(spark, folder + "/cut").collect())
+        damaged = int(re.search(rb"page:(\d+)", warc._decode(data[starts[1]:starts[2]])[0])[1])
+        assert found == [i for i in range(8) if i != damaged]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_edited_texts_end_with_the_start_of_the_next_document(documents):
     rows = [(i, t or "") for i, t in _rows(documents)]
     order = [r.doc_id for r in fingerprints.with_edited_texts(documents).select("doc_id", "place").distinct().orderBy("place").collect()]
