@@ -67,7 +67,7 @@ class WordKernel:
         self.table = np.concatenate([self._counts(landmarks[i:i + self.rows]) for i in range(0, len(landmarks), self.rows)]).T
         self.table = self.table / self._lengths(landmarks)
         between = f"[^ ]{{0,{GAP}}}?"
-        self.spellings = [(i, re.compile(f"(?<![^ ]){between.join(w)}(?![^ ])")) for i, w in enumerate(landmarks) if len(w) >= SPELLED]
+        self.spellings = [(i, re.compile(f" {between.join(w)}(?= )")) for i, w in enumerate(landmarks) if len(w) >= SPELLED]
 
     @staticmethod
     def _codes(words: list[str]) -> np.ndarray:
@@ -106,7 +106,7 @@ class WordKernel:
         for first in range(0, len(words), self.rows):
             out[first:first + self.rows] = self._counts(words[first:first + self.rows]) @ self.table
         out = np.minimum(out / self._lengths(words)[:, None], 1) ** SHARPNESS
-        text, ends = " ".join(words), np.cumsum([len(w) + 1 for w in words])
+        text, ends = f" {' '.join(words)} ", np.cumsum([len(w) + 1 for w in words])
         for landmark, spelling in self.spellings:
             found = [m.start() for m in spelling.finditer(text)]
             out[np.searchsorted(ends, found, "right"), landmark] = 1
