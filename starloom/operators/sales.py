@@ -345,7 +345,7 @@ from summary
 order by price_total desc, seller_id
 limit 10"""
 
-_CATEGORIZED_SQL = f"""{_ITEMS_OF_ORDERS_SQL},
+CATEGORIZED_SQL = f"""{_ITEMS_OF_ORDERS_SQL},
 names as (
   select product_category_name,
          min(regexp_replace(product_category_name_english, '^\\s+|\\s+$', '', 'g')) as category_english
@@ -358,10 +358,10 @@ categorized as (
   left join names n on p.product_category_name = n.product_category_name
 )"""
 
-_CATEGORY_TABLES = ("stg_orders", "stg_order_items", "stg_products",
+CATEGORY_TABLES = ("stg_orders", "stg_order_items", "stg_products",
                     "stg_product_category_name_translation")
 
-SALES_CUBE_SQL = with_staging_sql(f""", {_CATEGORIZED_SQL},
+SALES_CUBE_SQL = with_staging_sql(f""", {CATEGORIZED_SQL},
 placed as (
   select cast(date_trunc('month', i.order_purchase_timestamp) as date) as month, c.customer_state, i.*
   from categorized i join stg_orders o on i.order_id = o.order_id
@@ -371,7 +371,7 @@ select grouping(month) = 0 as by_month, grouping(customer_state) = 0 as by_state
        grouping(category_english) = 0 as by_category, month, customer_state, category_english,
        count(*) as items, count(distinct order_id) as orders,
        cast(sum(price) as decimal(38, 9)) as price_total, cast(sum(freight_value) as decimal(38, 9)) as freight_total
-from placed group by cube (month, customer_state, category_english)""", "stg_customers", *_CATEGORY_TABLES)
+from placed group by cube (month, customer_state, category_english)""", "stg_customers", *CATEGORY_TABLES)
 
 # Amounts as whole billionths, whose products fit in 128 bits.
 ITEM_PAYMENT_ALLOCATION_SQL = with_staging_sql(""", paid as (
@@ -395,18 +395,18 @@ select order_id, order_item_id, product_id, seller_id,
        cast(cast(share + case when place = 1 then rest else 0 end as decimal(29, 0)) * 0.000000001 as decimal(38, 9)) as paid_value
 from ranked""", "stg_orders", "stg_order_items", "stg_order_payments")
 
-CATEGORY_SALES_SQL = with_staging_sql(f""", {_CATEGORIZED_SQL}
+CATEGORY_SALES_SQL = with_staging_sql(f""", {CATEGORIZED_SQL}
 select category_english, count(*) as items, count(distinct order_id) as orders,
        cast(sum(price) as decimal(38, 9)) as price_total,
        cast(sum(freight_value) as decimal(38, 9)) as freight_total
-from categorized group by 1""", *_CATEGORY_TABLES)
+from categorized group by 1""", *CATEGORY_TABLES)
 
-FREIGHT_RATIO_BY_CATEGORY_SQL = with_staging_sql(f""", {_CATEGORIZED_SQL}
+FREIGHT_RATIO_BY_CATEGORY_SQL = with_staging_sql(f""", {CATEGORIZED_SQL}
 select category_english, count(*) as items,
        case when sum(price) <> 0 then cast(sum(freight_value) as double) / cast(sum(price) as double) end
          as freight_ratio,
        avg(cast(product_weight_g as double)) as mean_weight_g
-from categorized group by 1""", *_CATEGORY_TABLES)
+from categorized group by 1""", *CATEGORY_TABLES)
 
 PAYMENT_TYPE_MIX_SQL = with_staging_sql("""
 , per_type as (

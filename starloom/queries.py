@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators import (approx, baskets, customers, delivery, forecast, geo, graph, leads, models, names,
-                                quality, sales)
+                                quality, release, sales, track_record)
 from starloom.plans import jobs, marts
 from starloom.schemas import RAW_TABLES, export_table
 from starloom.session import configure, new_work_folder
@@ -359,6 +359,21 @@ def seller_monthly_scorecard(spark: SparkSession, folder: str) -> DataFrame:
                                           t.staged("stg_order_reviews"))
 
 
+def seller_record_at_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    t = MarketplaceTables(spark, folder)
+    return track_record.seller_record_at_purchase(t.staged("stg_orders"), t.staged("stg_order_items"),
+                                                  t.staged("stg_order_reviews"))
+
+
+def anonymous_order_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders for outsiders, stored as a table: every month and area covers at least five people."""
+    t = MarketplaceTables(spark, folder)
+    store = TableStore(spark, f"{new_work_folder(spark, 'release')}/tables")
+    store.replace("orders", release.anonymous_order_release(t.staged("stg_orders"), t.staged("stg_order_items"),
+                                                            t.staged("stg_customers")))
+    return store.read("orders")
+
+
 def seller_rolling_7day_revenue(spark: SparkSession, folder: str) -> DataFrame:
     t = MarketplaceTables(spark, folder)
     return sales.seller_rolling_7day_revenue(t.staged("stg_orders"), t.staged("stg_order_items"))
@@ -387,6 +402,14 @@ def seller_customer_distance(spark: SparkSession, folder: str) -> DataFrame:
                                         t.staged("stg_geolocation"))
 
 
+def nearest_seller_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    t = MarketplaceTables(spark, folder)
+    return geo.nearest_seller_by_category(
+        t.staged("stg_orders"), t.staged("stg_order_items"), t.staged("stg_products"),
+        t.staged("stg_product_category_name_translation"), t.staged("stg_customers"), t.staged("stg_sellers"),
+        t.staged("stg_geolocation"))
+
+
 # --- leads ------------------------------------------------------------------------
 
 

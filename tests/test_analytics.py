@@ -6,7 +6,7 @@ import pytest
 from oracle import assert_matches_sql
 
 from starloom import queries
-from starloom.operators import baskets, customers, delivery, geo, leads, quality, sales
+from starloom.operators import baskets, customers, delivery, geo, leads, quality, release, sales, track_record
 from starloom.sources import landing
 
 REFERENCE_SQL = {
@@ -38,6 +38,8 @@ REFERENCE_SQL = {
     "installment_distribution": sales.INSTALLMENT_DISTRIBUTION_SQL,
     "seller_rolling_7day_revenue": sales.SELLER_ROLLING_7DAY_REVENUE_SQL,
     "seller_monthly_scorecard": sales.SELLER_MONTHLY_SCORECARD_SQL,
+    "seller_record_at_purchase": track_record.SELLER_RECORD_AT_PURCHASE_SQL,
+    "anonymous_order_release": release.ANONYMOUS_ORDER_RELEASE_SQL,
     "zip_centroids": geo.ZIP_CENTROIDS_SQL,
     "geolocation_dedup": geo.GEOLOCATION_DEDUP_SQL,
     "seller_customer_distance": geo.SELLER_CUSTOMER_DISTANCE_SQL,
