@@ -11,7 +11,8 @@ too few of every template's words are not cut into blocks at all. The filters
 lose no match. The main path has DataFrame expressions only.
 
 Phrases that name a licence are templates too, all of whose words a block must
-hold; a check of the word order then gives their places.
+hold; a check of the word order then gives their places. Notices so short that no
+word may be missing pass the same check, as their words also occur by chance.
 """
 
 from __future__ import annotations
@@ -87,8 +88,8 @@ def matching_blocks(documents: DataFrame, phrases: dict[str, str], notices: dict
     """Every row's number of words, and every match of a block with a template.
 
     Matches have ``doc_id``, ``salt``, ``label``, ``phrase``, ``share`` (of the
-    template's words that the block holds) and ``places`` (where a phrase's words
-    stand in order, in words from 0; each place is told by one block).
+    template's words that the block holds) and ``places`` (where the words of a phrase
+    or short notice stand in order, in words from 0; each place is told by one block).
     """
     templates = _templates(phrases, notices, {})
     vocabulary = sorted({w for text, *_ in templates for w in text})
@@ -106,6 +107,7 @@ def matching_blocks(documents: DataFrame, phrases: dict[str, str], notices: dict
     blocks = rows.where("words is not null").select(*KEY, "words", F.explode(blocks).alias("b")).select(
         *KEY, (F.col("b") * step).alias("start"), F.slice("words", (F.col("b") * step + 1).cast("int"), 2 * step).alias("words"))
     table = F.array(*[F.struct(_texts_array(text).alias("text"), F.lit(label).alias("label"), F.lit(phrase).alias("phrase"),
+                               F.lit(least == len(words)).alias("ordered"),
                                _texts_array(words).alias("rare_first"), F.lit(least).alias("least"))
                       for text, label, phrase, words, least in templates])
     block = blocks.withColumn("templates", table)
@@ -122,7 +124,7 @@ def matching_blocks(documents: DataFrame, phrases: dict[str, str], notices: dict
              .withColumn("overlap", F.size(F.array_intersect("words", "t.rare_first"))).where("overlap >= t.least"))
     in_order = F.filter(F.sequence(F.lit(0), F.least(F.size("words"), F.lit(step)) - 1),
                         lambda i: F.slice("words", i + 1, F.size("t.text")) == F.col("t.text"))
-    places = F.when(F.col("t.phrase"), F.transform(in_order, lambda i: F.col("start") + i))
+    places = F.when(F.col("t.ordered"), F.transform(in_order, lambda i: F.col("start") + i))
     return rows.select(*KEY, "n_words"), pairs.select(
         *KEY, "t.label", "t.phrase", (F.col("overlap") / F.size("t.rare_first")).alias("share"), places.alias("places"))
 
@@ -137,9 +139,10 @@ def find_licences(documents: DataFrame, phrases: dict[str, str] = PHRASES, notic
     those of notices, and ``score`` is the largest share of a template found.
     """
     rows, matches = matching_blocks(documents, phrases, notices)
-    found = matches.where("not phrase or size(places) > 0").distinct().groupBy(*KEY).agg(
+    base = F.when(F.col("phrase"), F.col("places"))
+    found = matches.where("places is null or size(places) > 0").distinct().groupBy(*KEY).agg(
         F.sum(F.when(F.col("phrase"), F.size("places")).otherwise(0)).alias("n_base"),
-        F.min(F.array_min("places")).alias("first_word"), F.max(F.array_max("places")).alias("last_word"),
+        F.min(F.array_min(base)).alias("first_word"), F.max(F.array_max(base)).alias("last_word"),
         F.array_join(F.array_sort(F.collect_set(F.when(F.col("phrase"), F.col("label")))), ",").alias("base_labels"),
         F.array_join(F.array_sort(F.collect_set("label")), ",").alias("labels"), F.max("share").alias("score"))
     return (rows.join(found, KEY, "left").withColumn("doc_id", F.when(F.col("doc_id") != F.lit(NO_ID), F.col("doc_id")))

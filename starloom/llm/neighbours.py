@@ -57,10 +57,18 @@ class CollisionIndex:
             radius *= GROWTH
 
 
+def _one_per_id(rows: pd.DataFrame) -> pd.DataFrame:
+    """Of rows with one id, the one with the least vector."""
+    if rows["vec_id"].is_unique:
+        return rows
+    order = sorted(range(len(rows)), key=lambda i: tuple(rows["vector"].iloc[i]))
+    return rows.iloc[order].drop_duplicates("vec_id")
+
+
 def _search(k: int):
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         out = []
-        stored_rows, asked = rows[~rows["asks"]], rows[rows["asks"]]
+        stored_rows, asked = _one_per_id(rows[~rows["asks"]]), _one_per_id(rows[rows["asks"]])
         if len(stored_rows) and len(asked):
             index, ids = CollisionIndex(np.stack(stored_rows["vector"]).astype(float)), stored_rows["vec_id"].to_numpy()
             for query_id, query in zip(asked["vec_id"], asked["vector"]):
@@ -83,7 +91,8 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5) -> DataF
     ``vectors`` has ``vec_id`` and ``embedding``. Gives ``query_id``, ``rank``,
     ``vec_id`` and ``score``, the cosine in double precision; ties go to the
     smaller id. A vector is never its own neighbour, vectors of other lengths
-    are not compared, and vectors without a direction take no part.
+    are not compared, and vectors without a direction take no part. An id should name
+    one vector: of several rows with it, the one with the least vector counts.
     """
     rows = vectors.where(F.col("vec_id").isNotNull() & usable()).select(
         "vec_id", F.col("embedding").cast("array<double>").alias("vector"), F.size("embedding").alias("size"),

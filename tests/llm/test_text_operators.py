@@ -293,3 +293,17 @@ def test_a_mix_of_many_blocks_is_joined_by_sorting(spark):
     texts = spark.range(50).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), F.lit(200)).alias("text"), F.lit("a").alias("source"))
     plan = mixing.mix_plan(texts)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin [source_no" in plan
+
+
+def test_the_words_of_a_short_notice_must_stand_in_order(spark):
+    texts = ["The public needs no license to watch the solar eclipse.", "under the Eclipse Public License, v. 2.0",
+             "the license that MIT released under seal"]
+    found = licenses.find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.labels, r.score, r.first_word) for r in found} == {0: ("", 0, None), 1: ("epl", 1, None), 2: ("", 0, None)}
+
+
+def test_repeated_vector_ids_count_once(spark):
+    vectors = [(0, [1.0, 0.0]), (1, [1.0, 0.1]), (2, [1.0, 0.2]), (3, [0.0, 1.0]), (2, [5.0, 1.0])]
+    df = spark.createDataFrame(vectors + vectors, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(df, F.col("vec_id") == 0, k=5).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id) for r in found] == [(1, 1), (2, 2), (3, 3)]
