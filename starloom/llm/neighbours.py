@@ -24,7 +24,7 @@ PROJECTIONS = 40
 COLLISIONS = 22     # windows that a candidate must lie in
 RADIUS = 0.1        # distance between unit vectors that the first windows stand for
 GROWTH = 1.4
-BLOCK = 4096        # vectors, or queries, of a block, about
+BLOCK = 16384       # vectors, or queries, of a block, about
 SEED = 5
 CELL = ["size", "vectors", "queries"]
 
@@ -35,8 +35,9 @@ class CollisionIndex:
     def __init__(self, vectors: np.ndarray):
         self.vectors = vectors
         self.norms = np.sqrt((vectors * vectors).sum(axis=1))
+        self.units = vectors / self.norms[:, None]
         self.directions = np.random.default_rng(SEED).standard_normal((vectors.shape[1], PROJECTIONS))
-        placed = (vectors / self.norms[:, None]) @ self.directions
+        placed = self.units @ self.directions
         self.order = np.argsort(placed, axis=0, kind="stable").T.copy()
         self.sorted = np.sort(placed, axis=0).T.copy()
 
@@ -44,17 +45,33 @@ class CollisionIndex:
         return (self.vectors[rows] * query).sum(axis=1) / (self.norms[rows] * np.sqrt((query * query).sum()))
 
     def nearest(self, query: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and cosines of at least the ``k`` nearest found, in no order."""
-        centre = (query / np.sqrt((query * query).sum())) @ self.directions
+        """Rows and cosines of at least the ``k`` nearest found, in no order.
+
+        A growing window counts only what it did not hold before, and a candidate is
+        compared once.
+        """
+        unit = query / np.sqrt((query * query).sum())
+        centre = unit @ self.directions
+        starts = [np.searchsorted(a, c) for a, c in zip(self.sorted, centre)]
+        ends, hits = list(starts), np.zeros(len(self.norms), int)
+        scores, unseen = np.full(len(self.norms), -np.inf), allowed.copy()
         radius = RADIUS
         while True:
-            spans = [(np.searchsorted(a, c - radius), np.searchsorted(a, c + radius, "right")) for a, c in zip(self.sorted, centre)]
-            hits = np.bincount(np.concatenate([o[a:b] for o, (a, b) in zip(self.order, spans)]), minlength=len(self.norms))
-            found = np.flatnonzero((hits >= COLLISIONS) & allowed) if radius < 2 else np.flatnonzero(allowed)
-            scores = self.cosines(query, found)
+            entered = []
+            for j, (a, c) in enumerate(zip(self.sorted, centre)):
+                start, end = np.searchsorted(a, c - radius), np.searchsorted(a, c + radius, "right")
+                entered += [self.order[j, start:starts[j]], self.order[j, ends[j]:end]]
+                starts[j], ends[j] = start, end
+            hits += np.bincount(np.concatenate(entered), minlength=len(hits))
+            fresh = np.flatnonzero(unseen & (hits >= COLLISIONS)) if radius < 2 else np.flatnonzero(unseen)
+            scores[fresh], unseen[fresh] = self.units[fresh] @ unit, False
             if radius >= 2 or np.count_nonzero(2 - 2 * scores <= radius * radius) >= k:
-                return found, scores
+                break
             radius *= GROWTH
+        # Products of matrices round differently by place, so the best are compared again one by one.
+        least = np.partition(scores, -k)[-k] if k < len(scores) else -np.inf
+        found = np.flatnonzero((scores >= least - 1e-9) & (scores > -np.inf))
+        return found, self.cosines(query, found)
 
 
 def _one_per_id(rows: pd.DataFrame) -> pd.DataFrame:
