@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from datetime import datetime
 
+from starloom.streaming import overdue
 from starloom.streaming.orders import raw_stream, start_to_parquet, use_rocksdb_state
 from starloom.streaming.overdue import overdue_orders
 
@@ -38,3 +39,15 @@ def test_each_overdue_order_gives_one_alert(spark):
         assert sorted(r.order_id for r in alerts.collect()) == seen
     since = {r.order_id: r.overdue_since for r in alerts.collect()}
     assert since == {"late": day(4), "never": day(3), "bought too late": day(4)}
+
+
+def test_open_orders_share_the_rows_of_the_state(spark, monkeypatch):
+    monkeypatch.setattr(overdue, "BUCKETS", 2)
+    work = tempfile.mkdtemp()
+    use_rocksdb_state(spark)
+    purchases = [(day(1, n), f"order {n}", "a", day(3 + n)) for n in range(9)] + [(day(6), "last", "b", day(20))]
+    spark.createDataFrame(purchases, EVENT).write.parquet(f"{work}/source/wave=0")
+    query = start_to_parquet(overdue.overdue_orders(raw_stream(spark, f"{work}/source", EVENT)), f"{work}/sink", f"{work}/checkpoint")
+    query.awaitTermination()
+    assert 0 < max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) <= 2
+    assert {r.order_id for r in spark.read.parquet(f"{work}/sink").collect()} == {"order 0", "order 1", "order 2"}
