@@ -24,17 +24,24 @@ from pyspark.sql import functions as F
 from starloom.session import ensure_checkpoint_dir
 
 
+def _with_least(links: DataFrame, by: str, how: str) -> DataFrame:
+    """``links`` with the smallest node linked below the node in column ``by``.
+
+    The second key makes Spark deal out both sides anew instead of joining where the
+    minima were made. Only then can it split the links of one node over several tasks.
+    """
+    least = links.groupBy(F.col("high").alias("_node")).agg(F.min("low").alias("least"))
+    return links.join(least, (F.col(by) == F.col("_node")) & (F.hash(by) == F.hash("_node")), how)
+
+
 def _large_step(links: DataFrame) -> DataFrame:
-    both = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
-    least = both.groupBy("high").agg(F.least(F.min("low"), F.first("high")).alias("least"))
-    return (both.join(least, "high").where("low > high")
-            .select(F.col("low").alias("high"), F.col("least").alias("low")).distinct())
+    return _with_least(links, "low", "left").select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
 def _small_step(links: DataFrame) -> DataFrame:
-    least = links.groupBy("high").agg(F.min("low").alias("least"))
-    moved = links.join(least, "high").where("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
-    return moved.unionByName(least.select("high", F.col("least").alias("low"))).distinct()
+    moved = _with_least(links, "high", "inner").select(
+        F.when(F.col("low") > F.col("least"), F.col("low")).otherwise(F.col("high")).alias("high"), F.col("least").alias("low"))
+    return moved.distinct()
 
 
 def _state(links: DataFrame) -> tuple:
@@ -75,15 +82,23 @@ def purchase_edges(stg_orders: DataFrame, stg_order_items: DataFrame,
 
 def seller_customer_components(stg_orders: DataFrame, stg_order_items: DataFrame,
                                stg_customers: DataFrame) -> DataFrame:
-    """One row per seller or person: kind, node id and its component's smallest id."""
-    def tagged(kind: str, column) -> F.Column:
-        return F.struct(F.col(column).alias("id"), F.lit(kind).alias("kind"))
+    """One row per seller or person: kind, node id and its component's smallest id.
 
-    sellers = stg_order_items.where("seller_id is not null").select(tagged("seller", "seller_id").alias("node")).distinct()
+    Nodes are numbered in order of their ids, so the links that are shuffled again and
+    again are pairs of numbers, and the smallest number stands for the smallest id.
+    """
+    ensure_checkpoint_dir(stg_orders.sparkSession)
+    sellers = stg_order_items.where("seller_id is not null").select(F.lit("seller").alias("kind"), F.col("seller_id").alias("id"))
     people = (stg_customers.where("customer_unique_id is not null")
-              .select(tagged("person", "customer_unique_id").alias("node")).distinct())
+              .select(F.lit("person").alias("kind"), F.col("customer_unique_id").alias("id")))
+    nodes = (sellers.unionByName(people).distinct().orderBy("id", "kind")
+             .withColumn("node", F.monotonically_increasing_id()).checkpoint())
+
+    def numbered(kind: str, name: str) -> DataFrame:
+        return nodes.where(F.col("kind") == kind).select(F.col("id").alias(kind), F.col("node").alias(name))
+
     edges = (purchase_edges(stg_orders, stg_order_items, stg_customers)
-             .select(tagged("seller", "seller").alias("a"), tagged("person", "person").alias("b"))
-             .unionByName(sellers.unionByName(people).select(F.col("node").alias("a"), F.col("node").alias("b"))))
-    return connected_components(edges).select("node.kind", F.col("node.id").alias("node"),
-                                              F.col("component.id").alias("component"))
+             .join(numbered("seller", "a"), "seller").join(numbered("person", "b"), "person").select("a", "b"))
+    found = nodes.join(connected_components(edges), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    names = nodes.select(F.col("node").alias("component"), F.col("id").alias("name"))
+    return found.join(names, "component").select("kind", F.col("id").alias("node"), F.col("name").alias("component"))
