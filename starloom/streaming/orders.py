@@ -60,8 +60,9 @@ def start_to_parquet(stream: DataFrame, path: str, checkpoint: str, output_mode:
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (takes effect for new checkpoints)."""
+    """Keep streaming state in RocksDB, where each batch saves only its changes (takes effect for new checkpoints)."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
 def raw_stream(spark: SparkSession, folder: str, schema: str, max_files_per_trigger: int | None = None):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from datetime import datetime
+from pathlib import Path
 
 from starloom.streaming import overdue
 from starloom.streaming.orders import raw_stream, start_to_parquet, use_rocksdb_state
@@ -51,3 +52,11 @@ def test_open_orders_share_the_rows_of_the_state(spark, monkeypatch):
     query.awaitTermination()
     assert 0 < max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) <= 2
     assert {r.order_id for r in spark.read.parquet(f"{work}/sink").collect()} == {"order 0", "order 1", "order 2"}
+
+
+def test_a_batch_saves_only_its_changes_of_the_state(spark):
+    work = tempfile.mkdtemp()
+    use_rocksdb_state(spark)
+    spark.createDataFrame([(day(1), "waits", "a", day(9))], EVENT).write.parquet(f"{work}/source/wave=0")
+    start_to_parquet(overdue_orders(raw_stream(spark, f"{work}/source", EVENT)), f"{work}/sink", f"{work}/checkpoint").awaitTermination()
+    assert list(Path(f"{work}/checkpoint/state").rglob("*.changelog"))
