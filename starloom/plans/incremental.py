@@ -23,11 +23,21 @@ from starloom.session import ensure_checkpoint_dir
 from starloom.sources.tables import TableStore
 
 CHANGE = "_change"
+# By these, changed rows lead to the star rows that depend on them.
+KEYS = {"stg_orders": "order_id", "stg_order_items": "order_id", "stg_order_payments": "order_id",
+        "stg_products": "product_id", "stg_product_category_name_translation": "product_category_name"}
 REPORT_SCHEMA = "table string, rows_removed bigint, rows_added bigint, rows bigint"
 
 
+def _digests(rows: DataFrame, key: str | None = None) -> DataFrame:
+    """Each row as its ``key`` and a 128-bit digest of all its columns, which is all that a comparison has to move."""
+    values = [F.col(f"`{c}`") for c in rows.columns]
+    whole = [*values, *[v.isNull() for v in values]]  # a hash alone passes over NULLs
+    return rows.select(*([key] if key else []), F.xxhash64(*whole).alias("_first"), F.xxhash64(F.lit("second"), *whole).alias("_second"))
+
+
 def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Rows that the two hold a different number of times, and by how many more ``after`` does."""
+    """Digests that the two hold a different number of times, and by how many more ``after`` does."""
     both = before.withColumn(CHANGE, F.lit(-1)).unionByName(after.withColumn(CHANGE, F.lit(1)))
     return both.groupBy(*before.columns).agg(F.sum(CHANGE).alias(CHANGE)).where(F.col(CHANGE) != 0)
 
@@ -57,11 +67,12 @@ def incremental_refresh(store: TableStore, raw: Callable[[str], DataFrame]) -> l
     """
     ensure_checkpoint_dir(store.spark)
     staged = {name: model(raw(raw_name)) for name, (raw_name, model) in STAGING_MODELS.items()}
-    changes = {name: row_changes(store.read(name), rows).checkpoint() for name, rows in staged.items()}
+    changes = {name: row_changes(_digests(store.read(name), KEYS.get(name)), _digests(rows, KEYS.get(name))).checkpoint()
+               for name, rows in staged.items()}
 
     facts = ["stg_orders", "stg_order_items", "stg_order_payments"]
     orders = _changed_keys([changes[t] for t in facts], "order_id").checkpoint()
-    of_orders = [_having(staged[t], orders) for t in facts]
+    of_orders = [_having(staged[t], orders).checkpoint() for t in facts]
     products, translation = staged["stg_products"], staged["stg_product_category_name_translation"]
     categories = _changed_keys([changes["stg_product_category_name_translation"]], "product_category_name")
     changed_products = _changed_keys([changes["stg_products"], _having(products, categories)], "product_id").checkpoint()
@@ -71,7 +82,9 @@ def incremental_refresh(store: TableStore, raw: Callable[[str], DataFrame]) -> l
     def update(name: str, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Replace a star table, or its rows with one of ``keys``, unless they are equal."""
         stored = store.read(name)
-        removed, added = _removed_and_added(row_changes(stored if keys is None else _having(stored, keys), rows))
+        key = None if keys is None else keys.columns[0]
+        held = _digests(stored, key)
+        removed, added = _removed_and_added(row_changes(held if keys is None else _having(held, keys), _digests(rows, key)))
         if removed or added:
             store.replace(name, rows if keys is None else _having(stored, keys, "left_anti").unionByName(rows))
         report.append((name, removed, added, store.rows(name)))

@@ -7,8 +7,8 @@ from collections import Counter
 
 import pytest
 
-from starloom.plans import jobs
-from starloom.plans.incremental import incremental_refresh
+from starloom.plans import incremental, jobs
+from starloom.plans.incremental import incremental_refresh, row_changes
 from starloom.sources.parquet import MarketplaceTables
 from starloom.sources.tables import TableStore
 
@@ -62,3 +62,17 @@ def test_tables_end_as_built_anew(spark, request, folder, monkeypatch):
     assert versions["dim_geolocation"] == versions["stg_sellers"] == 1 and versions["fact_sales"] == 2
     assert all(removed == added == 0 for _, removed, added, _ in incremental_refresh(store, raw))
     assert {name: len(store.versions(name)) for name in names} == versions
+
+
+def test_rows_are_compared_by_digests(spark, small_dir, monkeypatch):
+    raw = MarketplaceTables(spark, small_dir).raw
+    store, compared = TableStore(spark, f"{tempfile.mkdtemp()}/tables"), []
+    jobs.build_star(store, raw)
+
+    def watched(before, after):
+        compared.append(before.columns)
+        return row_changes(before, after)
+
+    monkeypatch.setattr(incremental, "row_changes", watched)
+    assert all(counts[:2] == [0, 0] for _, *counts in incremental_refresh(store, raw))
+    assert compared and max(map(len, compared)) <= 3
