@@ -15,11 +15,13 @@ a task, and a recomputed task packs alike.
 from __future__ import annotations
 
 import functools
+import json
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, compress
 from pathlib import Path
 
 import numpy as np
@@ -36,11 +38,26 @@ END_ID = 1           # closes every document
 CACHED = 300_000     # words whose ids a worker remembers
 
 
+# Steps before byte pairs are merged that ``_LATIN_PIECES`` repeats for texts of ``_LATIN`` characters alone: letters
+# of Western European languages, digits, ASCII, and the usual dashes, quotes and currency signs.
+_LOWER_CASE = {"type": "Sequence", "normalizers": [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}
+_WORDS_AS_BYTES = {"type": "Sequence", "pretokenizers": [
+    {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+     "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
+_LATIN = re.compile("[\x00-\x7FÀ-ÖØ-öø-ÿ\u2010-\u2027\u2030-\u205E\u20A0-\u20BF]*")
+_LATIN_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\t-\r 0-9a-zß-öø-ÿ]+")
+
+
 class WordTokenizer:
     """Token ids of whole texts, as little-endian unsigned 32-bit integers.
 
     For tokenizers that drop white space and never join what it separates: each
-    stretch between spaces is encoded once and remembered.
+    stretch between spaces is encoded once and remembered. If the tokenizer reads
+    texts in lower case and parts letters from other signs, Latin texts are cut into
+    those pieces instead. They repeat more often than words with their punctuation,
+    and only the merging of their bytes is left to do.
     """
 
     def __init__(self, definition: str):
@@ -48,15 +65,34 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.known = Tokenizer.from_str(definition), {}
+        steps = json.loads(definition)
+        added = steps.get("added_tokens") or []
+        self.markers = [token["content"] for token in added]
+        self.cuts_latin = (steps.get("normalizer") == _LOWER_CASE and steps.get("pre_tokenizer") == _WORDS_AS_BYTES
+                           and not any(token["normalized"] for token in added))
+        if self.cuts_latin:
+            self.model, as_bytes = self.tokenizer.model, self.tokenizer.pre_tokenizer[1]
+            self.byte_signs = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(0x20C0) if _LATIN.fullmatch(chr(c))}
+
+    def _is_latin(self, text: str) -> bool:
+        return self.cuts_latin and _LATIN.fullmatch(text) is not None and not any(m in text for m in self.markers)
+
+    def _encoded(self, words: list[str]) -> Iterator[list[int]]:
+        return (found.ids for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False))
+
+    def _merged(self, pieces: list[str]) -> Iterator[list[int]]:
+        return ([token.id for token in self.model.tokenize(p.translate(self.byte_signs))] for p in pieces)
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        split = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
         if len(self.known) > CACHED:
             self.known = {}
-        new = list(set(chain.from_iterable(split)).difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            ids = found.ids
-            self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
+        latin = [self._is_latin(t) for t in texts]
+        split = [_LATIN_PIECES.findall(t.lower()) if simple
+                 else t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t, simple in zip(texts, latin)]
+        for kind, encode in ((True, self._merged), (False, self._encoded)):
+            new = list(set(chain.from_iterable(compress(split, (simple == kind for simple in latin)))).difference(self.known))
+            for word, ids in zip(new, encode(new)):
+                self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 

@@ -69,6 +69,23 @@ def test_components_of_similar_texts(documents):
     assert sorted(found.values()) == sorted(groups.values())
 
 
+def test_latin_texts_are_cut_as_the_tokenizer_cuts_them():
+    encode = packing.WordTokenizer(packing.tokenizer_definition())
+    signs = [chr(c) for c in range(0x2100) if not chr(c).isspace()]
+    latin = [c for c in signs if encode._is_latin(c)]
+    draw = random.Random(5)
+    texts = ["".join(draw.choice(latin if draw.random() < 0.4 else "abcES'' ,.\n") for _ in range(60)) for _ in range(2000)]
+    texts += ["It's Über-10,50 € — “ça”...", "İ, Σ", "an <|endoftext|> mark", "a\xa0b\x85c", "", *signs]
+    whole = [encode.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encode(texts)] == whole
+
+    # The same word with other punctuation or in capitals is nothing new.
+    encode(["Bread, butter."])
+    known = len(encode.known)
+    encode(["BREAD. Butter,"])
+    assert len(encode.known) == known
+
+
 def test_packing_keeps_every_token_in_gapless_sequences(documents):
     pieces = packing.tokenized_pieces(documents, packing.tokenizer_definition(), length=64, keep_ids=True)
     placed = packing.pack(pieces, length=64, most_open=8)
