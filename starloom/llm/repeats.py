@@ -210,6 +210,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
               .agg(F.collect_list(F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")).alias("ranges"))
               .select(F.col("doc_id").alias("_key"), F.col("salt").alias("_salt"), "ranges"))
     cut = F.pandas_udf(_cut, "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
+    cut = cut.asNondeterministic()  # else a filter on ``kept`` cuts every text a second time, in Python workers of its own
     joined = documents.join(ranges, (id_key() == F.col("_key")) & (text_key() == F.col("_salt")), "left")
     return joined.select(*[documents[c] for c in documents.columns], cut("text", "ranges").alias("kept"))
 

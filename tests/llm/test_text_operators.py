@@ -312,6 +312,11 @@ def test_a_mix_of_many_blocks_is_joined_by_sorting(spark):
     assert "SortMergeJoin [source_no" in plan
 
 
+def test_a_filter_on_what_is_left_cuts_every_text_once(documents):
+    left = repeats.remove_repeats(documents).where("kept.n_removed = 0 or length(kept.kept_text) > 0").select("doc_id", "kept.kept_text")
+    assert left._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_the_words_of_a_short_notice_must_stand_in_order(spark):
     texts = ["The public needs no license to watch the solar eclipse.", "under the Eclipse Public License, v. 2.0",
              "the license that MIT released under seal"]
